@@ -421,3 +421,96 @@ def feed_reconciliation(spark: SparkSession, base: str, hub: str = "biogas") ->
         "direct_avg_power_kw", "processed_avg_power_kw",
         (F.coalesce(F.col("direct_events"), F.lit(0)) - F.coalesce(F.col("processed_events"), F.lit(0))).cast("bigint").alias("event_diff"),
         F.round(F.col("direct_avg_power_kw") - F.col("processed_avg_power_kw"), 1).alias("avg_power_diff_kw"))
+
+
+# --------------------------------------------------------------------------- batch forms of the stream jobs
+
+def wind_minute_stats_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Batch form of the one-minute turbine statistics (the stream's reference result)."""
+    from wattsight.streaming import windows as W
+    return W.wind_minute_merge(W.wind_minute_partials(events(spark, base, "wind")))
+
+
+def wind_trailing_status_batch(spark: SparkSession, base: str) -> DataFrame:
+    from wattsight.streaming import windows as W
+    return W.wind_trailing_merge(W.wind_trailing_partials(events(spark, base, "wind")))
+
+
+def stream_alerts_batch(spark: SparkSession, base: str) -> DataFrame:
+    from wattsight.streaming import windows as W
+    return W.alert_merge(W.alert_partials(events(spark, base, "wind"), events(spark, base, "solar"),
+                                          events(spark, base, "biogas")))
+
+
+def sudden_drops_batch(spark: SparkSession, base: str) -> DataFrame:
+    from wattsight.streaming import windows as W
+    return W.drops_from_series(W.drop_series(events(spark, base, "solar"), events(spark, base, "biogas")))
+
+
+# --------------------------------------------------------------------------- incidents
+
+# Severity of each anomaly label of the feed, most severe first.
+LABEL_SEVERITY = {
+    "CRITICAL": ("InverterFault", "Acidification", "H2SPeak", "PressureLoss"),
+    "MAJOR": ("PanelOverheat", "TempDrift", "FoamEvent", "StringDisconnect"),
+    "MINOR": ("Shading", "LowOutput", "FeedBlockage"),
+}
+SEVERITY_ORDER = {"CRITICAL": 1, "MAJOR": 2, "MINOR": 3}
+
+
+def incidents_frame(spark: SparkSession, base: str) -> DataFrame:
+    """Incidents: runs of consecutive events of one device carrying the same anomaly label.
+
+    An incident starts when a device's label changes to a set label and lasts while it
+    stays; it is resolved when a later event of the device carries no anomaly. Runs are
+    found per device with a window (gaps and islands), so no device's events leave their
+    partition.
+    """
+    parts = []
+    for hub in ("solar", "biogas"):
+        e = events(spark, base, hub).select(F.lit(hub).alias("hub"), "device_id", "event_ts", "Anomaly")
+        parts.append(e)
+    e = parts[0].unionByName(parts[1])
+    w = Window.partitionBy("hub", "device_id").orderBy("event_ts", "Anomaly")
+    label = F.coalesce(F.col("Anomaly"), F.lit("None"))
+    e = e.withColumn("_label", label).withColumn("_prev", F.lag("_label").over(w))
+    e = e.withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("_prev") != F.col("_label")), 1).otherwise(0))
+    e = e.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = e.groupBy("hub", "device_id", "_run", "_label").agg(F.min("event_ts").alias("started_at"),
+                                                              F.max("event_ts").alias("last_at"))
+    last_normal = e.filter(F.col("_label") == "None").groupBy("hub", "device_id").agg(F.max("event_ts").alias("_ln"))
+    inc = runs.filter(F.col("_label") != "None").join(last_normal, ["hub", "device_id"], "left")
+    sev = first_match([(F.col("_label").isin(*labels), s) for s, labels in LABEL_SEVERITY.items()], "MINOR")
+    return inc.select("hub", "device_id", F.col("_label").alias("anomaly"), "started_at", "last_at",
+                      sev.alias("severity"), F.coalesce(F.col("_ln") > F.col("last_at"), F.lit(False)).alias("resolved"))
+
+
+def incident_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Incident counts per severity in severity order, unresolved count and resolution rate."""
+    inc = incidents_frame(spark, base)
+    g = inc.groupBy("severity").agg(F.count(F.lit(1)).cast("bigint").alias("incidents"),
+                                    F.count_if(~F.col("resolved")).cast("bigint").alias("unresolved"))
+    order = first_match([(F.col("severity") == s, o) for s, o in SEVERITY_ORDER.items()], 9)
+    return g.select(order.cast("int").alias("severity_order"), "severity", "incidents", "unresolved",
+                    F.round((F.col("incidents") - F.col("unresolved")) * 100.0 / F.col("incidents"), 2).alias("resolution_rate_pct"))
+
+
+def crisis_triage(spark: SparkSession, base: str) -> DataFrame:
+    """Crisis level from the count of unresolved critical incidents, and the incidents it covers.
+
+    Level 1 (at most 5 critical) keeps critical incidents, level 2 (at most 10) adds major
+    ones, level 3 keeps all. Rows are ordered by severity, then by priority (longest
+    running first). The level is one scalar aggregate; the filter stays on the cluster.
+    """
+    inc = incidents_frame(spark, base).filter(~F.col("resolved"))
+    critical = scalar_row(inc.agg(F.count_if(F.col("severity") == "CRITICAL").alias("n")))["n"] or 0
+    level = 1 if critical <= 5 else 2 if critical <= 10 else 3
+    keep = {1: ["CRITICAL"], 2: ["CRITICAL", "MAJOR"], 3: list(SEVERITY_ORDER)}[level]
+    order = first_match([(F.col("severity") == s, o) for s, o in SEVERITY_ORDER.items()], 9)
+    duration = F.unix_seconds("last_at") - F.unix_seconds("started_at")
+    rows = inc.filter(F.col("severity").isin(*keep)).select(
+        F.lit(level).alias("crisis_level"), F.lit(int(critical)).cast("bigint").alias("critical_incidents"),
+        "severity", order.cast("int").alias("severity_order"), "hub", "device_id", "anomaly", "started_at", "last_at",
+        duration.cast("bigint").alias("duration_s"))
+    pw = Window.orderBy("severity_order", F.desc("duration_s"), "hub", "device_id", "started_at")
+    return rows.withColumn("priority", F.row_number().over(pw).cast("int")).orderBy("priority")
