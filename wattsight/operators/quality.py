@@ -57,7 +57,7 @@ def quality_profile(df: DataFrame, key_cols: Sequence[str], value_col: str,
         (F.sum(copies) - F.count(F.lit(1))).alias("duplicate_rows"),
         F.sum(F.when(v.isNull() | F.isnan(v), copies).otherwise(0)).alias("null_values"),
         F.sum(F.when(v < 0, copies).otherwise(0)).alias("negative_values"),
-        F.sum(F.when(v > F.lit(hi), copies).otherwise(0)).alias("over_10"),
+        F.sum(F.when((v > F.lit(hi)) & ~F.isnan(v), copies).otherwise(0)).alias("over_10"),
     ).select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
                ("total_rows", "distinct_keys", "duplicate_rows", "null_values",
                 "negative_values", "over_10")])

@@ -26,6 +26,9 @@ from wattsight.operators.quality import valid_reading
 from wattsight.operators.timeseries import HOUR, masked_mean, rolling_zscore, time_frame, value_at_offset
 from wattsight.sources.tables import Tables
 
+# Decimal type for order-independent sums of readings (values below 10^20, 18 decimals).
+EXACT = "decimal(38,18)"
+
 SILVER_HOURLY_COLUMNS = ["site_id", "hour_ts", "load_mw", "max_reading_mw", "min_reading_mw",
                          "readings", "price_eur_mwh", "max_price_eur_mwh"]
 
@@ -46,13 +49,18 @@ def parsed_readings(site_loads: DataFrame) -> DataFrame:
 def site_hour_load(readings: DataFrame) -> DataFrame:
     """Per site and hour: per-sensor means summed over sensors, plus max, min and count.
 
-    ``readings`` are cleaned, de-duplicated rows carrying ``hour_ts``.
+    ``readings`` are cleaned, de-duplicated rows carrying ``hour_ts``. Sums run in
+    decimals so that the load does not depend on the order in which partitions are
+    combined: the result is the correctly rounded double of the exact sum of means, and a
+    threshold such as ``load < 0.5 x baseline`` gives the same answer on every run.
     """
+    exact = F.col("consumption_mw").cast(EXACT)
     per_sensor = (readings.groupBy("site_id", "hour_ts", "sensor_id")
-                  .agg(F.avg("consumption_mw").alias("_m"), F.max("consumption_mw").alias("_mx"),
+                  .agg(F.sum(exact).alias("_s"), F.max("consumption_mw").alias("_mx"),
                        F.min("consumption_mw").alias("_mn"), F.count(F.lit(1)).alias("_n")))
+    mean = (F.col("_s") / F.col("_n")).cast(EXACT)
     return (per_sensor.groupBy("site_id", "hour_ts")
-            .agg(F.sum("_m").alias("load_mw"), F.max("_mx").alias("max_reading_mw"),
+            .agg(F.sum(mean).cast("double").alias("load_mw"), F.max("_mx").alias("max_reading_mw"),
                  F.min("_mn").alias("min_reading_mw"), F.sum("_n").alias("readings")))
 
 

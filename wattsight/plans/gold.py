@@ -406,3 +406,61 @@ def executive_dashboard(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("r.*")
+
+
+# --------------------------------------------------------------------------- end-to-end job
+
+def medallion_refresh(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+    """Run the consumption job from landed files to gold, gating each layer on rows.
+
+    Each layer is written as a table and the next layer reads it back by location, so the
+    plans stay short and a lost executor only recomputes from the last written table. A
+    layer is written only if the layer before it has rows; otherwise the run stops with
+    ``FAILED`` for that layer and ``SKIPPED`` for the rest. A rerun with the same
+    ``run_id`` overwrites the same tables.
+    """
+    import os
+    import uuid
+    from wattsight.plans.consumption import enrich_hourly
+    from wattsight.plans.forecast import fit_and_score, usable_rows, LABEL, FEATURES
+    from wattsight.plans.readings import ingest_landed, landing_audit, read_bronze
+    from wattsight.sources.sinks import table_location
+    t = Tables(spark, base)
+    run = run_id or uuid.uuid4().hex[:12]
+    loc = lambda name: table_location(spark, name, run)
+    audit: list[tuple] = []
+    state = {"failed": False}
+
+    def step(name, build):
+        if state["failed"]:
+            audit.append((len(audit) + 1, name, 0, "SKIPPED"))
+            return None
+        stored = materialize(build(), name, loc(name))
+        n = stored.count()
+        audit.append((len(audit) + 1, name, n, "OK" if n > 0 else "FAILED"))
+        if n == 0:
+            state["failed"] = True
+        return stored
+
+    landing = loc("bronze_landing")
+    bronze_dir, ledger_dir = os.path.join(landing, "bronze"), os.path.join(landing, "ledger")
+    ingest_landed(t.site_loads, bronze_dir, ledger_dir)
+    bronze = read_bronze(spark, bronze_dir, ledger_dir, t.site_loads.schema)
+    step("landing_ingest", lambda: landing_audit(bronze))
+    silver = step("silver_hourly", lambda: silver_hourly_frame(bronze, t.market_prices))
+    enriched = step("silver_enriched", lambda: enrich_hourly(silver, t.maintenance_windows, t.weather_hourly, t.sites,
+                                                             with_prev_baseline=True))
+    with_fc = None
+    if enriched is not None and not state["failed"]:
+        rows = usable_rows(enriched).select("site_id", "hour_ts", LABEL, *[c for c in FEATURES if c != LABEL])
+        scored, _ = fit_and_score(rows)
+        preds = materialize(scored.select("site_id", "hour_ts", "forecast_mw"), "load_forecast", loc("load_forecast"))
+        with_fc = enriched.drop("baseline_prev_mw").join(preds, ["site_id", "hour_ts"], "left")
+    daily = step("gold_daily", lambda: daily_frame(with_fc))
+    step("site_kpis", lambda: site_kpis_frame(daily, t.sites))
+    step("gold_by_type", lambda: gold_by_type_frame(with_fc))
+    step("curtailment_opportunities", lambda: curtailment_frame(with_fc, t.sites))
+    step("gold_monthly", lambda: gold_monthly_frame(daily))
+    step("active_alerts", lambda: active_alerts_frame(with_fc))
+    out = spark.createDataFrame(audit, "step int, table_name string, rows bigint, status string")
+    return materialize(out, "medallion_audit", loc("medallion_audit"))
