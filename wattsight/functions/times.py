@@ -10,9 +10,22 @@ READING_TIME_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss", "dd/MM/yyyy HH:mm:ss", "yyyy-MM
 
 
 def parse_timestamp(col: Column | str, formats=READING_TIME_FORMATS) -> Column:
-    """First format that parses the trimmed text; NULL when none does (never raises)."""
+    """First format that parses the trimmed text; NULL when none does (never raises).
+
+    For the reading-time layouts the text's shape tells which one can match (a ``T`` at
+    position 11, a ``/`` at position 3, else the space layout), so each row is parsed once;
+    only when that guess fails is the full chain tried, which keeps the result identical
+    to trying every format in order.
+    """
     text = F.trim(F.col(col) if isinstance(col, str) else col)
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats])
+    full = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats])
+    if tuple(formats) != READING_TIME_FORMATS:
+        return full
+    iso, dmy, ymd = (F.lit(f) for f in READING_TIME_FORMATS)
+    guess = (F.when(F.substring(text, 11, 1) == "T", F.try_to_timestamp(text, iso))
+             .when(F.substring(text, 3, 1) == "/", F.try_to_timestamp(text, dmy))
+             .otherwise(F.try_to_timestamp(text, ymd)))
+    return F.coalesce(guess, full)
 
 
 def parse_iso_offset(col: Column | str) -> Column:
