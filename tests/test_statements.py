@@ -60,3 +60,21 @@ def test_job_matches_statement_on_odd_rows(spark, name):
     from conftest import data_root
     odd = os.path.join(data_root(), "odd")
     assert_matches_sql(JOBS[name](spark, odd), odd, statement(name))
+
+
+TELEMETRY = {
+    "wind_health": "wind_health", "wind_efficiency": "wind_efficiency", "limit_exceedances": "limit_exceedances",
+    "solar_risk": "solar_risk", "solar_timeline": "solar_timeline", "solar_performance_ratio": "solar_performance_ratio",
+    "biogas_zones": "biogas_zones", "biogas_risk": "biogas_risk", "biogas_timeline": "biogas_timeline",
+    "methane_stability": "methane_stability",
+}
+
+
+@pytest.mark.parametrize("name", sorted(TELEMETRY))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_telemetry_job_matches_statement(spark, name, folder):
+    import os
+    from conftest import data_root
+    from wattsight.plans import telemetry
+    base = os.path.join(data_root(), folder)
+    assert_matches_sql(getattr(telemetry, name)(spark, base), base, statement(name))
