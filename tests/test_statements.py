@@ -78,3 +78,18 @@ def test_telemetry_job_matches_statement(spark, name, folder):
     from wattsight.plans import telemetry
     base = os.path.join(data_root(), folder)
     assert_matches_sql(getattr(telemetry, name)(spark, base), base, statement(name))
+
+
+def test_temporal_split_matches_statement(spark, sf001):
+    from wattsight.plans import forecast
+    assert_matches_sql(forecast.temporal_split(spark, sf001), sf001, statement("temporal_split"))
+
+
+@pytest.mark.parametrize("name", ["wind_minute_stats", "wind_trailing_status", "stream_alerts", "sudden_drops"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_job_matches_statement(spark, name, folder):
+    import os
+    from conftest import data_root
+    from wattsight.streaming import jobs
+    base = os.path.join(data_root(), folder)
+    assert_matches_sql(getattr(jobs, name)(spark, base), base, statement(name))
