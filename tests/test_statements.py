@@ -66,7 +66,10 @@ TELEMETRY = {
     "wind_health": "wind_health", "wind_efficiency": "wind_efficiency", "limit_exceedances": "limit_exceedances",
     "solar_risk": "solar_risk", "solar_timeline": "solar_timeline", "solar_performance_ratio": "solar_performance_ratio",
     "biogas_zones": "biogas_zones", "biogas_risk": "biogas_risk", "biogas_timeline": "biogas_timeline",
-    "methane_stability": "methane_stability",
+    "methane_stability": "methane_stability", "device_liveness": "device_liveness",
+    "biogas_extremes": "biogas_extremes", "biogas_health": "biogas_health",
+    "solar_capacity_factor": "solar_capacity_factor", "anomaly_breakdown": "anomaly_breakdown",
+    "available_backup": "available_backup",
 }
 
 
@@ -80,6 +83,14 @@ def test_telemetry_job_matches_statement(spark, name, folder):
     assert_matches_sql(getattr(telemetry, name)(spark, base), base, statement(name))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_battery_dispatch_matches_statement(spark, folder):
+    import os
+    from conftest import data_root
+    base = os.path.join(data_root(), folder)
+    assert_matches_sql(demand_response.battery_dispatch(spark, base), base, statement("battery_dispatch"))
+
+
 def test_temporal_split_matches_statement(spark, sf001):
     from wattsight.plans import forecast
     assert_matches_sql(forecast.temporal_split(spark, sf001), sf001, statement("temporal_split"))
