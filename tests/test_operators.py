@@ -119,6 +119,7 @@ def test_exp_smooth_matches_recurrence(spark):
 
 def test_landing_ingest_loads_each_file_once(spark, tmp_path):
     from wattsight.plans.readings import ingest_landed, landing_audit, read_bronze
+    # Made-up landed rows for the test: one file with a repeated row, one file arriving late.
     rows = [("2025-01-01T00:00:00", "S1", "N1", 1.0, 230.0, 50.0, "OK", "x/N1_20250101.csv", dt.datetime(2025, 1, 2, 1)),
             ("2025-01-01T00:00:00", "S1", "N1", 1.0, 230.0, 50.0, "OK", "x/N1_20250101.csv", dt.datetime(2025, 1, 2, 1)),
             ("2025-01-01T00:15:00", "S1", "N2", 2.0, 230.0, 50.0, "OK", "x/N2_20250101.csv", dt.datetime(2025, 1, 4, 3))]

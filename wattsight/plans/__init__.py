@@ -1,4 +1,4 @@
-"""Jobs composed from the operators; each reference statement sits beside its job as SQL."""
+"""Jobs composed from the operators; a SQL statement of what a job returns sits beside it."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
 """Meter fraud and grid losses: which meters under-report, which substations leak.
 
 Meter statistics are per-meter aggregates of daily readings (one shuffle on ``meter_id``).
-Peer references (client type x month x weekend) are a handful of groups: their medians
+Peer groups (client type x month x weekend) are a handful of groups: their medians
 are computed from per-value counts and broadcast back, instead of a window over a few
 huge partitions.
 """

@@ -426,7 +426,7 @@ def feed_reconciliation(spark: SparkSession, base: str, hub: str = "biogas") ->
 # --------------------------------------------------------------------------- batch forms of the stream jobs
 
 def wind_minute_stats_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Batch form of the one-minute turbine statistics (the stream's reference result)."""
+    """Batch form of the one-minute turbine statistics; the stream gives the same rows."""
     from wattsight.streaming import windows as W
     return W.wind_minute_merge(W.wind_minute_partials(events(spark, base, "wind")))
 
