@@ -69,7 +69,8 @@ TELEMETRY = {
     "methane_stability": "methane_stability", "device_liveness": "device_liveness",
     "biogas_extremes": "biogas_extremes", "biogas_health": "biogas_health",
     "solar_capacity_factor": "solar_capacity_factor", "anomaly_breakdown": "anomaly_breakdown",
-    "available_backup": "available_backup",
+    "available_backup": "available_backup", "solar_extremes": "solar_extremes",
+    "solar_output_stability": "solar_output_stability", "regular_wind_series": "regular_wind_series",
 }
 
 

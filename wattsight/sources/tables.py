@@ -29,6 +29,8 @@ class Tables:
     """Lazy accessor: ``Tables(spark, base).site_loads`` reads ``base/site_loads.parquet``."""
 
     def __init__(self, spark: SparkSession, base: str):
+        from wattsight.session import ensure_utc
+        ensure_utc(spark)  # hour and day boundaries of every job are taken in UTC
         self.spark = spark
         self.base = base
 
