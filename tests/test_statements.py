@@ -71,6 +71,7 @@ TELEMETRY = {
     "solar_capacity_factor": "solar_capacity_factor", "anomaly_breakdown": "anomaly_breakdown",
     "available_backup": "available_backup", "solar_extremes": "solar_extremes",
     "solar_output_stability": "solar_output_stability", "regular_wind_series": "regular_wind_series",
+    "wind_recent_stats": "wind_recent_stats", "solar_zone_stats": "solar_zone_stats",
 }
 
 
