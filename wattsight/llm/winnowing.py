@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 GRAM = 40
 WINDOW = 61
+PLACES = 2 ** 24
 BASE = 0x9E3779B97F4A7C15
 FINGERPRINT = "hashes array<long>, positions array<int>"
 
@@ -41,14 +42,21 @@ def gram_hashes(points: np.ndarray, gram: int, up: np.ndarray, down: np.ndarray)
 
 
 def window_minima(h: np.ndarray, window: int) -> np.ndarray:
-    """Positions of the smallest, then rightmost, hash of every ``window`` neighbours, without repeats."""
-    least, at, span = h, np.arange(len(h), dtype=np.int32), 1
-    window = min(window, len(h))
+    """Positions of the smallest, then rightmost, hash of every ``window`` neighbours, without repeats.
+
+    Hashes are compared by their leading bits. The others make room for the position, counted
+    down, so that one minimum gives both; texts too long for that are taken in overlapping parts.
+    """
+    if len(h) > PLACES:
+        starts = range(0, len(h) - window + 1, PLACES - window + 1)
+        return np.unique(np.concatenate([start + window_minima(h[start: start + PLACES], window) for start in starts]))
+    least = (h & ~np.uint64(PLACES - 1)) | np.arange(PLACES - 1, PLACES - 1 - len(h), -1, dtype=np.uint64)
+    window, span = min(window, len(h)), 1
     while span < window:
         step = min(span, window - span)
-        right = least[step:] <= least[:-step]
-        least, at = np.where(right, least[step:], least[:-step]), np.where(right, at[step:], at[:-step])
+        least = np.minimum(least[:-step], least[step:])
         span += step
+    at = PLACES - 1 - (least & np.uint64(PLACES - 1)).astype(np.int64)
     return at[np.concatenate([[True], at[1:] != at[:-1]])]
 
 
