@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattsight.llm.tables import join_lookup, store
+from wattsight.llm.tables import join_lookup, limit_batches, store
 
 # Fields of a record's header line by version of the file; the URL comes first and may hold spaces.
 ARC_FIELDS = {
@@ -104,6 +104,7 @@ def read_arc(files: DataFrame, with_payload: bool = True) -> DataFrame:
                    for r in arc_records(path, content or b""))
         yield from in_batches(records, ARC_RECORD)
 
+    limit_batches(files.sparkSession)
     return files.select("path", "content").mapInPandas(parse, ARC_RECORD)
 
 
@@ -193,6 +194,7 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
                    for r in warc_records(content))
         yield from in_batches(records, WARC_RECORD)
 
+    limit_batches(spark)
     return spark.read.format("binaryFile").load(folder).select("content").mapInPandas(parse, WARC_RECORD)
 
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsight.sources.sinks import materialize
 
 BROADCAST_ROWS = 200_000
+BATCH_BYTES = 8_000_000
+
+
+def limit_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
+    """Hand rows to Python in batches of about ``size`` bytes, however long their texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
 
 
 def store(df: DataFrame, name: str) -> DataFrame:

@@ -11,9 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from wattsight.llm.tables import limit_batches
+
 GRAM = 40
 WINDOW = 61
 PLACES = 2 ** 24
@@ -73,6 +75,7 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
 
     Equal texts have equal fingerprints. A null or empty text has none of either.
     """
+    limit_batches(SparkSession.active())
 
     @F.pandas_udf(FINGERPRINT)
     def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
