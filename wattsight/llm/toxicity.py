@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsight.llm.tables import limit_batches
-from wattsight.llm.winnowing import BASE, powers
+from wattsight.llm.words import BASE, SplitTexts
 from wattsight.sources.tables import read_table
 
 SAMPLE_PER_CLASS = 1_500
@@ -46,22 +46,12 @@ class Words:
     """Words of several texts as hashed slots: one per word, and those of its character 4-grams."""
 
     def __init__(self, texts: list[str]):
-        parts = [b" " + " ".join(t.lower().split()).encode("utf-8", "replace") + b"   " for t in texts]
-        data = np.frombuffer(b"".join(parts), dtype=np.uint8)
-        space = data == 32
-        starts = np.flatnonzero(~space[1:] & space[:-1]) + 1
-        ends = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-        edges = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-        self.offsets = np.searchsorted(starts, edges)
-        numbers = data.astype(np.uint64)
-        # A word's hash is a polynomial over its bytes, from differences of prefix sums.
-        prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(numbers * powers(BASE, len(data)), dtype=np.uint64)])
-        down = powers(pow(BASE, -1, 2 ** 64), len(data))
-        mixed = (prefix[ends] - prefix[starts]) * down[starts]
-        self.words = slots(mixed ^ (mixed >> np.uint64(31)))
+        split = SplitTexts(texts)
+        numbers, starts, ends = split.data.astype(np.uint64), split.starts, split.ends
+        self.offsets, self.words = split.offsets, slots(split.hashes)
         # Grams of a word start at the space before it; those of short words reach into the spaces behind.
         grams = numbers[:-3] | numbers[1:-2] << np.uint64(8) | numbers[2:-1] << np.uint64(16) | numbers[3:] << np.uint64(24)
-        self.grams = slots(grams[: len(data) - 3])
+        self.grams = slots(grams)
         self.first, self.last = starts - 1, np.maximum(ends - 2, starts)
 
     def __len__(self) -> int:

@@ -15,29 +15,22 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wattsight.llm.tables import limit_batches
+from wattsight.llm.words import BASE, INVERSE, powers
 
 GRAM = 40
 WINDOW = 61
 PLACES = 2 ** 24
-BASE = 0x9E3779B97F4A7C15
 FINGERPRINT = "hashes array<long>, positions array<int>"
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n - 1, modulo 2^64."""
-    out = np.full(max(n, 1), base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-def gram_hashes(points: np.ndarray, gram: int, up: np.ndarray, down: np.ndarray) -> np.ndarray:
+def gram_hashes(points: np.ndarray, gram: int) -> np.ndarray:
     """Hash of every run of ``gram`` numbers in ``points``.
 
     Differences of prefix sums of ``points[i] * BASE^i`` are polynomial hashes times a power of
-    ``BASE``, which the inverse power in ``down`` takes away.
+    ``BASE``, which the inverse power takes away.
     """
-    prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(points * up[: len(points)], dtype=np.uint64)])
-    h = (prefix[gram:] - prefix[:-gram]) * down[: len(points) - gram + 1]
+    prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(points * powers(BASE, len(points)), dtype=np.uint64)])
+    h = (prefix[gram:] - prefix[:-gram]) * powers(INVERSE, len(points) - gram + 1)
     h ^= h >> np.uint64(29)
     h *= np.uint64(0xBF58476D1CE4E5B9)
     return h ^ (h >> np.uint64(32))
@@ -62,10 +55,10 @@ def window_minima(h: np.ndarray, window: int) -> np.ndarray:
     return at[np.concatenate([[True], at[1:] != at[:-1]])]
 
 
-def winnow(text: str, gram: int, window: int, up: np.ndarray, down: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def winnow(text: str, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Kept hashes of ``text`` and their positions; a text shorter than ``gram`` is one run."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64) + np.uint64(1)
-    h = gram_hashes(points, min(gram, len(points)), up, down)
+    h = gram_hashes(points, min(gram, len(points)))
     at = window_minima(h, window)
     return h[at].view(np.int64), at
 
@@ -79,12 +72,8 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
 
     @F.pandas_udf(FINGERPRINT)
     def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        up = down = np.zeros(0, np.uint64)
         for texts in batches:
-            longest = int(texts.str.len().max()) if texts.notna().any() else 0
-            if longest > len(up):
-                up, down = powers(BASE, 2 * longest), powers(pow(BASE, -1, 2 ** 64), 2 * longest)
-            kept = [winnow(t, gram, window, up, down) if t else ([], []) for t in texts]
+            kept = [winnow(t, gram, window) if t else ([], []) for t in texts]
             yield pd.DataFrame({"hashes": [h for h, _ in kept], "positions": [p for _, p in kept]})
 
     return fingerprints(text)
