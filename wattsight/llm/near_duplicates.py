@@ -7,10 +7,10 @@ banded; documents that share a band are candidates, and their similarity is work
 the whole texts before they are linked.
 
 Within a band, documents are not all compared with each other. First each is compared with the
-best connected one. Only documents that end up outside the largest group of their band are then
-compared with the others in it, with four times as many in every round until none is left out. So
-no link between different groups is missed, and a group of thousands of copies costs little more
-than one comparison each.
+best connected one, which settles groups of close copies however large they are. Documents that
+stay outside the largest group around them are then compared with all others that bands connect to
+them. That is done in blocks, by a matrix product over the shingles, and only links that join
+groups leave a block.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ BANDS = 16
 ROWS = 4
 WORD_SLOTS = 2 ** 16
 DRAWS = 2 ** 16
-GROWTH = 4
+BLOCK_CHARS = 1_000_000
+FEATURES_AT_ONCE = 4_096
 
 
 def word_rarity(docs: DataFrame) -> np.ndarray:
@@ -54,11 +55,14 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
     return rarity
 
 
-def shingles(text: str, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the runs of ``SHINGLE`` words of ``text`` and their weights; a shorter text is one run."""
+def shingles(text: str, rarity: np.ndarray, counted: bool = False) -> tuple[np.ndarray, ...]:
+    """Hashes of the runs of ``SHINGLE`` words of ``text`` and their weights; a shorter text is one run.
+
+    ``counted`` adds how often each occurs.
+    """
     words = SplitTexts([text]).hashes
     if not len(words):
-        return words, np.zeros(0)
+        return (words, np.zeros(0), np.zeros(0, np.int64))[: 2 + counted]
     n = min(SHINGLE, len(words))
     rare = rarity[(words % np.uint64(WORD_SLOTS)).astype(np.int64)]
     runs, weight = np.zeros(len(words) - n + 1, np.uint64), np.zeros(len(words) - n + 1)
@@ -66,7 +70,7 @@ def shingles(text: str, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         runs = mixed(runs + words[i: len(words) - n + 1 + i])
         weight += rare[i: len(words) - n + 1 + i]
     unique, first, times = np.unique(runs, return_index=True, return_counts=True)
-    return unique, times * weight[first] / n
+    return (unique, times * weight[first] / n, times)[: 2 + counted]
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -132,6 +136,102 @@ def verified(pairs: DataFrame, texts: DataFrame, rarity, least: float) -> DataFr
     return both.select("a", "b", "text_a", "text_b").mapInPandas(compared, "a long, b long")
 
 
+def occurrences(texts: pd.Series, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, shingle and root of the weight for every occurrence of a shingle, and the sum of weights per text.
+
+    The n-th occurrence of a shingle counts as a shingle of its own, so that products of these rows
+    add up to the common weight of two texts.
+    """
+    number, feature, root, total = [], [], [], np.zeros(len(texts))
+    for i, (hashes, weights, times) in enumerate(shingles(t, rarity, counted=True) for t in texts):
+        again = np.repeat(np.arange(len(hashes)), times)
+        nth = np.arange(len(again)) - np.repeat(np.cumsum(times) - times, times)
+        number.append(np.full(len(again), i))
+        feature.append(mixed(hashes[again] + nth.astype(np.uint64)))
+        root.append(np.sqrt(weights / times)[again])
+        total[i] = weights.sum()
+    return np.concatenate(number), np.concatenate(feature), np.concatenate(root), total
+
+
+def common_weight(left: tuple, right: tuple) -> np.ndarray:
+    """Common weight of each text on the left with each on the right."""
+    shared = np.intersect1d(left[1], right[1])
+    sides = []
+    for number, feature, root, _ in (left, right):
+        place = np.searchsorted(shared, feature)
+        known = shared[np.minimum(place, len(shared) - 1)] == feature if len(shared) else np.zeros(len(feature), bool)
+        order = np.argsort(place[known], kind="stable")
+        sides.append((number[known][order], place[known][order], root[known][order]))
+    common = np.zeros((len(left[3]), len(right[3])), np.float64)
+    for start in range(0, len(shared), FEATURES_AT_ONCE):
+        parts = []
+        for (number, place, root), texts in zip(sides, common.shape):
+            a, b = np.searchsorted(place, [start, start + FEATURES_AT_ONCE])
+            dense = np.zeros((texts, FEATURES_AT_ONCE), np.float32)
+            dense[number[a:b], place[a:b] - start] = root[a:b]
+            parts.append(dense)
+        common += parts[0] @ parts[1].T
+    return common
+
+
+def joining(groups_a: np.ndarray, groups_b: np.ndarray) -> list[int]:
+    """Places of those links between ``groups_a`` and ``groups_b`` that join groups not yet joined by the links before."""
+    group: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while group.setdefault(x, x) != x:
+            group[x] = x = group[group[x]]
+        return x
+
+    kept = []
+    for i, (x, y) in enumerate(zip(groups_a, groups_b)):
+        x, y = top(x), top(y)
+        if x != y:
+            group[x] = y
+            kept.append(i)
+    return kept
+
+
+def links_outside(members: DataFrame, labels: DataFrame, texts: DataFrame, rarity, least: float) -> DataFrame:
+    """Links between different components of documents that bands connect.
+
+    Bands with members of several components form regions. Documents outside the largest component
+    of their region are compared with all documents of the region.
+    """
+    grouped = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    split = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("first")).where("low != high")
+    split = store(grouped.join(split.select("bucket", "first"), "bucket"), "split-bands")
+    regions = connected_components(split.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    placed = split.select("node", "component").distinct().join(regions.withColumnRenamed("component", "region"), "node")
+    placed = store(placed.join(texts.select("node", F.length("text").alias("chars")), "node"), "regions")
+
+    parts = placed.groupBy("region", "component").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
+    top = F.max(F.struct("n", "component", "chars"))
+    blocks = parts.groupBy("region").agg(F.sum("chars").alias("chars"), top.alias("top")).select(
+        "region", F.col("top.component").alias("largest"), F.ceil(F.col("chars") / BLOCK_CHARS).cast("int").alias("all_blocks"),
+        F.ceil((F.col("chars") - F.col("top.chars")) / BLOCK_CHARS).cast("int").alias("outside_blocks")).where("outside_blocks > 0")
+    rows = join_lookup(placed.drop("chars"), store(blocks, "region-blocks"), ["region"]).join(texts, "node")
+
+    def block(df: DataFrame, own: str, other: str) -> DataFrame:
+        mine = F.pmod(F.xxhash64("node"), F.col(own)).cast("int").alias(own)
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        dealt = df.select("region", mine, every, "node", "component", "text")
+        return dealt.toDF(*dealt.columns).groupBy("region", "outside_blocks", "all_blocks")
+
+    def compared(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if not len(left) or not len(right):
+            return pd.DataFrame({"a": [], "b": []})
+        a, b = occurrences(left["text"], rarity.value), occurrences(right["text"], rarity.value)
+        common = common_weight(a, b)
+        similar = common >= (least - 1e-6) * (a[3][:, None] + b[3] - common)
+        x, y = np.nonzero(similar & (left["component"].to_numpy()[:, None] != right["component"].to_numpy()))
+        kept = joining(left["component"].to_numpy()[x], right["component"].to_numpy()[y])
+        return pd.DataFrame({"a": left["node"].to_numpy()[x[kept]], "b": right["node"].to_numpy()[y[kept]]})
+
+    outside = block(rows.where("component != largest"), "outside_blocks", "all_blocks")
+    return outside.cogroup(block(rows, "all_blocks", "outside_blocks")).applyInPandas(compared, "a long, b long")
+
+
 def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Classes of documents (``doc_id``, ``text``) with the same or similar texts.
 
@@ -166,24 +266,9 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, bands: int = B
     leaders = members.join(candidates.select("node", "degree"), "node").groupBy("bucket").agg(best)
     pairs = members.join(leaders, "bucket").select(F.col("node").alias("a"), "b").where("a != b").distinct()
     links = store(verified(pairs, texts, rarity, least), "similar")
-    compared = 1
-    while True:
-        labels = connected_components(links)
-        grouped = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        parts = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        largest = parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
-        split = store(grouped.join(largest.where("parts > 1"), "bucket"), "split-bands")
-        # Nothing is left once all parts have been compared with all that was in their band.
-        open_bands = split.where(F.col("size") > compared)
-        if open_bands.isEmpty():
-            break
-        compared *= GROWTH
-        outside = open_bands.where("component != largest").select("bucket", F.col("node").alias("a"), F.col("component").alias("own"))
-        share = F.ceil(F.col("size") / F.lit(compared)).cast("long")
-        inside = open_bands.where(F.pmod(F.xxhash64("node", "bucket"), share) == 0).select("bucket", F.col("node").alias("b"), "component")
-        pairs = outside.join(inside, "bucket").where("own != component").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = store(links.unionAll(verified(pairs, texts, rarity, least)), "similar")
-
+    labels = connected_components(links)
+    links = store(links.unionAll(links_outside(members, labels, texts, rarity, least)), "similar")
+    labels = connected_components(links)
     classes = nodes.join(labels, "node", "left").withColumn("class_id", F.coalesce("component", "node"))
     return store(classes.where("component is not null or copies > 1").select("text_key", "class_id"), "duplicate-classes")
 
