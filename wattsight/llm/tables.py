@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattsight.sources.sinks import materialize
 
 BROADCAST_ROWS = 200_000
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 2_000_000
 
 
 def limit_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
