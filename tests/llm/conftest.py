@@ -1,0 +1,10 @@
+import pytest
+
+from wattsight.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = build_session("local[4]", shuffle_partitions=4, extra={"spark.driver.memory": "4g"})
+    session.sparkContext.setLogLevel("ERROR")
+    return session

@@ -82,7 +82,8 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
 
 
 def token_hash(place: str, text: str) -> int:
-    return xxhash.xxh64_intdigest(f"{place}\n{text}") - 2 ** 63
+    """Hash of a token; even for a tag, odd for a text."""
+    return (xxhash.xxh64_intdigest(f"{place}\n{text}") - 2 ** 63) // 2 * 2 + bool(text)
 
 
 def host_of(url: str | None) -> str:
@@ -114,7 +115,10 @@ def host_templates(pages: DataFrame) -> DataFrame:
     tokens = store(tokens.where(F.col("pages") >= LEAST_PAGES), "page-tokens")
     sizes = tokens.where("token = 0").select("host", F.col("pages").alias("of"))
     frequent = join_lookup(tokens, store(sizes, "host-sizes"), ["host"]).where("pages = of")
-    classes = frequent.groupBy("host", "counts").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") >= LEAST_TOKENS)
+    classes = frequent.groupBy("host", "counts").agg(F.collect_list("token").alias("tokens"))
+    # Elements on every page hold the template together; texts belong to it in a large class only.
+    tags = F.filter("tokens", lambda t: t.bitwiseAND(F.lit(1)) == 0)
+    classes = classes.withColumn("tokens", F.when(F.size("tokens") >= LEAST_TOKENS, F.col("tokens")).otherwise(tags))
     return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
 
 
