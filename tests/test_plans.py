@@ -4,6 +4,7 @@ cartesian products and no row-at-a-time Python functions in the hot path."""
 import pytest
 
 from wattsight.plans import carbon, consumption, demand_response, fraud, gold, readings, telemetry
+from wattsight.sources.tables import Tables
 
 
 def plan_text(df) -> str:
@@ -11,7 +12,8 @@ def plan_text(df) -> str:
 
 
 def test_silver_hourly_pushes_filters_and_shuffles_readings_once(spark, sf001):
-    df = consumption.silver_hourly(spark, sf001)
+    t = Tables(spark, sf001)
+    df = consumption.silver_hourly_frame(t.site_loads, t.market_prices)
     plan = plan_text(df)
     assert "consumption_mw" in plan
     scan = [line for line in plan.splitlines() if "site_loads" in line]
@@ -33,5 +35,5 @@ def test_no_cartesian_product_or_row_python(spark, sf001, job):
 
 
 def test_enriched_windows_share_one_sort(spark, sf001):
-    plan = plan_text(consumption.silver_enriched(spark, sf001))
+    plan = plan_text(consumption.silver_enriched_frame(Tables(spark, sf001)))
     assert plan.count("Window [") <= 2

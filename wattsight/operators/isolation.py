@@ -62,15 +62,11 @@ def fit_forest(df: DataFrame, id_col: str, features: list[str], n_trees: int = 1
                sample_size: int = 256, seed: int = 42) -> DataFrame:
     """Train the forest; returns node rows ``(tree, node, feature, split, left, right, size)``."""
     n = df.count()
-    if n == 0:
-        raise ValueError("no rows to train on")
-    keep = min(1.0, 3.0 * sample_size / n)
+    # A tree takes the rows with the smallest hashes; the share kept first holds far more than it needs.
+    keep = min(1.0, 3.0 * sample_size / max(n, 1))
     trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")
     h = F.xxhash64(F.col(id_col), F.col("tree"), F.lit(seed))
-    u = (F.abs(h % 1000003) / F.lit(1000003.0))
-    samples = (df.select(id_col, *features, trees).withColumn("_h", h).withColumn("_u", u)
-               .filter(F.col("_u") < keep) if keep < 1.0 else
-               df.select(id_col, *features, trees).withColumn("_h", h))
+    samples = df.select(id_col, *features, trees).withColumn("_h", h).filter(F.col("_h") / F.lit(2.0 ** 64) + 0.5 <= keep)
     ranked = samples.withColumn("_r", F.row_number().over(Window.partitionBy("tree").orderBy("_h", id_col)))
     samples = ranked.filter(F.col("_r") <= sample_size).select("tree", *features)
     max_depth = int(math.ceil(math.log2(max(sample_size, 2))))
@@ -96,6 +92,7 @@ def score_forest(df: DataFrame, nodes: DataFrame, id_col: str, features: list[st
     forest = {int(t): g[["feature", "split", "left", "right", "size"]].to_numpy() for t, g in table.groupby("tree")}
     bc = df.sparkSession.sparkContext.broadcast(forest)
     norm = c_factor(sample_size)
+    path_beyond = np.array([c_factor(n) for n in range(sample_size + 1)])
 
     def score(batches):
         trees = bc.value
@@ -115,7 +112,7 @@ def score_forest(df: DataFrame, nodes: DataFrame, id_col: str, features: list[st
                     depth[active] += 1
                     active = feat[node] >= 0
                 leaf_size = size[node]
-                total += depth + np.array([c_factor(s) for s in leaf_size])
+                total += depth + path_beyond[leaf_size.astype(int)]
             mean_path = total / max(len(trees), 1)
             yield pd.DataFrame({id_col: pdf[id_col], "anomaly_score": np.power(2.0, -mean_path / norm)})
 
@@ -123,11 +120,30 @@ def score_forest(df: DataFrame, nodes: DataFrame, id_col: str, features: list[st
     return df.select(id_col, *features).mapInPandas(score, f"{id_col} {id_type}, anomaly_score double")
 
 
+def kth_largest(df: DataFrame, col: str, k: int, bins: int = 1000) -> float:
+    """The ``k``-th largest value of ``col``, found by counting rows in ever narrower ranges."""
+    df = df.select(F.col(col).alias("v"))
+    low, high = df.agg(F.min("v"), F.max("v")).first()
+    while high > low:
+        width = (high - low) / bins
+        place = F.least(F.floor((F.col("v") - low) / width), F.lit(bins - 1)) if width > 0 else F.lit(0)
+        counts = df.filter(F.col("v").between(low, high)).groupBy(place.alias("bin")).agg(
+            F.count(F.lit(1)).alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+        for r in sorted(counts.collect(), key=lambda r: -r["bin"]):
+            if r["n"] >= k:
+                break
+            k -= r["n"]
+        if (r["low"], r["high"]) == (low, high):
+            break
+        low, high = r["low"], r["high"]
+    return high
+
+
 def flag_top_share(scores: DataFrame, share: float = 0.01, col: str = "anomaly_score") -> DataFrame:
     """Flag the ``ceil(share * n)`` highest scores (ties at the cut are flagged too)."""
     n = scores.count()
     k = max(1, math.ceil(share * n)) if n else 0
     if k == 0:
         return scores.withColumn("is_anomaly", F.lit(False))
-    cut = scores.orderBy(F.desc(col)).offset(k - 1).limit(1).collect()[0][col]
+    cut = kth_largest(scores, col, k)
     return scores.withColumn("is_anomaly", F.col(col) >= F.lit(cut))

@@ -24,11 +24,11 @@ class RidgeModel:
     means: list[float]
     scales: list[float]
     coefficients: list[float]
-    intercept: float
+    intercept: float | None
     reg: float
 
     def predict(self) -> Column:
-        expr = F.lit(self.intercept)
+        expr = F.lit(self.intercept).cast("double")
         for name, mu, sd, w in zip(self.features, self.means, self.scales, self.coefficients):
             if sd > 0 and w != 0:
                 expr = expr + F.lit(w) * ((F.col(name) - F.lit(mu)) / F.lit(sd))
@@ -43,13 +43,16 @@ class RidgeModel:
 
 
 def fit_ridge(train: DataFrame, features: list[str], label: str, reg: float = 0.01) -> RidgeModel:
-    """Fit on ``train`` (rows with NULLs in features or label must be removed beforehand)."""
+    """Fit on ``train`` (rows with NULLs in features or label must be removed beforehand).
+
+    Without rows there is nothing to learn, and the model predicts NULL.
+    """
     k = len(features)
     first = train.agg(F.count(F.lit(1)).alias("m"), F.avg(label).alias("ybar"),
                       *[F.avg(c).alias(f"mu{i}") for i, c in enumerate(features)]).collect()[0]
     m = int(first["m"])
     if m == 0:
-        raise ValueError("no training rows")
+        return RidgeModel(features, [0.0] * k, [0.0] * k, [0.0] * k, None, reg)
     mu = [float(first[f"mu{i}"]) for i in range(k)]
     ybar = float(first["ybar"])
     centred = [F.col(c) - F.lit(mu[i]) for i, c in enumerate(features)]

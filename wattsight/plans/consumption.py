@@ -24,6 +24,7 @@ from wattsight.functions.times import day_of_week, hour_floor, parse_timestamp
 from wattsight.operators.intervals import flag_intervals
 from wattsight.operators.quality import valid_reading
 from wattsight.operators.timeseries import HOUR, masked_mean, rolling_zscore, time_frame, value_at_offset
+from wattsight.sources.sinks import publish
 from wattsight.sources.tables import Tables
 
 # Decimal type for order-independent sums of readings (values below 10^20, 18 decimals).
@@ -154,12 +155,12 @@ def silver_enriched_frame(t: Tables, with_prev_baseline: bool = False) -> DataFr
 def silver_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Hourly silver table: one row per site and hour with load, extremes and price."""
     t = Tables(spark, base)
-    return silver_hourly_frame(t.site_loads, t.market_prices)
+    return publish(silver_hourly_frame(t.site_loads, t.market_prices), "silver_hourly")
 
 
 def silver_enriched(spark: SparkSession, base: str) -> DataFrame:
     """Enriched silver table: hourly load with calendar, baseline, anomaly, lags, weather."""
-    return silver_enriched_frame(Tables(spark, base))
+    return publish(silver_enriched_frame(Tables(spark, base)), "silver_enriched")
 
 
 def bronze_quality_profile(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsight.functions.rules import first_match, safe_ratio
+from wattsight.operators.joins import attach_scalars
 from wattsight.operators.isolation import fit_forest, flag_top_share, score_forest
 from wattsight.operators.stats import approx_percentiles, exact_percentiles
 from wattsight.sources.sinks import materialize, table_location
@@ -90,6 +91,11 @@ def suspect_shortlist(spark: SparkSession, base: str) -> DataFrame:
         "type_avg_kwh", F.round(F.col("_ratio") * 100, 1).alias("pct_of_normal"), flag.alias("flag"))
 
 
+def exact_mean(col: str, digits: int):
+    """Rounded mean from a sum in decimals, so that it does not depend on the order of rows."""
+    return F.round(F.sum(F.col(col).try_cast("decimal(20,6)")).cast("double") / F.nullif(F.count(col), F.lit(0)), digits)
+
+
 def meter_profiles_frame(t: Tables) -> DataFrame:
     r = meter_readings(t).withColumn("month", F.month("reading_date")).withColumn(
         "weekend", F.dayofweek("reading_date").isin(1, 7))
@@ -101,10 +107,10 @@ def meter_profiles_frame(t: Tables) -> DataFrame:
     dev = F.when(ref_c > 0, F.round((c - ref_c) / ref_c * 100, 2))
     r = r.withColumn("deviation_pct", dev)
     g = r.groupBy("meter_id", "client_type", "substation_id", "contract_power_kva").agg(
-        F.round(F.avg(c), 2).alias("avg_consumption_kwh"), F.round(F.avg(ref_c), 2).alias("avg_expected_kwh"),
-        F.round(F.avg("deviation_pct"), 2).alias("avg_deviation_pct"), F.round(F.stddev_samp(c), 2).alias("stddev_consumption"),
-        F.round(F.avg("voltage_avg_v"), 1).alias("avg_voltage"), F.round(F.stddev_samp("voltage_avg_v"), 2).alias("stddev_voltage"),
-        F.round(F.avg("max_power_kw"), 2).alias("avg_max_power_kw"), F.round(F.avg("reactive_power_kvar"), 2).alias("avg_reactive_kvar"),
+        exact_mean("consumption_kwh", 2).alias("avg_consumption_kwh"), exact_mean("ref_kwh", 2).alias("avg_expected_kwh"),
+        exact_mean("deviation_pct", 2).alias("avg_deviation_pct"), F.round(F.stddev_samp(c), 2).alias("stddev_consumption"),
+        exact_mean("voltage_avg_v", 1).alias("avg_voltage"), F.round(F.stddev_samp("voltage_avg_v"), 2).alias("stddev_voltage"),
+        exact_mean("max_power_kw", 2).alias("avg_max_power_kw"), exact_mean("reactive_power_kvar", 2).alias("avg_reactive_kvar"),
         F.count(F.lit(1)).cast("bigint").alias("readings"), F.count_if(c == 0).cast("bigint").alias("zero_days"))
     return g
 
@@ -304,7 +310,8 @@ def detection_check(spark: SparkSession, base: str) -> DataFrame:
 
     The data set carries no planted-fraud labels, so the confirmed cases are the meters
     whose field interventions found an anomaly (result ``anomaly_found``). Per fraud type:
-    meters flagged, of which confirmed; overall confirmed meters, caught by any type.
+    meters flagged, of which confirmed, and the precision. Confirmed cases have no type, so
+    ``recall_pct`` is that of all types together and the same on every row.
     """
     t = Tables(spark, base)
     suspects = classify_fraud_frame(t)
@@ -315,9 +322,10 @@ def detection_check(spark: SparkSession, base: str) -> DataFrame:
     g = s.groupBy("fraud_type").agg(F.count(F.lit(1)).cast("bigint").alias("detected"),
                                     F.count_if(F.col("_true")).cast("bigint").alias("caught"))
     g = g.withColumn("confirmed", F.lit(total_true).cast("bigint"))
+    g = attach_scalars(g, g.agg(F.sum("caught").alias("caught_by_any")))
     return g.select("fraud_type", "confirmed", "detected", "caught",
                     F.round(safe_ratio(F.col("caught") * 100.0, F.col("detected")), 2).alias("precision_pct"),
-                    F.round(safe_ratio(F.col("caught") * 100.0, F.col("confirmed")), 2).alias("recall_pct"))
+                    F.round(safe_ratio(F.col("caught_by_any") * 100.0, F.col("confirmed")), 2).alias("recall_pct"))
 
 
 def fraud_detection_run(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from wattsight.operators.joins import keep_matching
 from wattsight.operators.quality import valid_reading
 from wattsight.operators.timeseries import time_frame
 from wattsight.session import run_dir
+from wattsight.sources.sinks import materialize
 from wattsight.sources.tables import Tables
 
 # Allowed voltage band of a low-voltage reading, both ends allowed.
@@ -131,7 +132,8 @@ def ingest_landed(landed: DataFrame, bronze_dir: str, ledger_dir: str, file_col:
         return 0
     batch = f"{int(ident['h']) % (1 << 64):016x}-{int(ident['n'])}"
     pending.write.mode("overwrite").parquet(f"{bronze_dir}/batch={batch}")
-    names.withColumn("batch", F.lit(batch)).write.mode("append").parquet(ledger_dir)
+    # One file, so that the batch is recorded whole or not at all.
+    names.withColumn("batch", F.lit(batch)).coalesce(1).write.mode("append").parquet(ledger_dir)
     return int(ident["n"])
 
 
@@ -144,6 +146,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_bronze(spark: SparkSession, bronze_dir: str, ledger_dir: str, schema: StructType) -> DataFrame:
     """Committed bronze rows: batches recorded in the ledger."""
+    if not path_exists(spark, ledger_dir):
+        return spark.createDataFrame([], schema)
     batches = spark.read.parquet(ledger_dir).select("batch").distinct()
     full = StructType(list(schema.fields)).add("batch", "string")
     data = spark.read.schema(full).parquet(bronze_dir)
@@ -155,7 +159,7 @@ def landing_audit(bronze: DataFrame) -> DataFrame:
     g = bronze.groupBy("source_file").agg(
         F.max("sensor_id").alias("sensor_id"), F.count(F.lit(1)).alias("rows"),
         F.min("ingested_at").alias("arrived_at"))
-    file_date = F.to_date(F.regexp_extract("source_file", r"(\d{8})\.csv$", 1), "yyyyMMdd")
+    file_date = F.try_to_date(F.regexp_extract("source_file", r"(\d{8})\.csv$", 1), "yyyyMMdd")
     g = g.withColumn("file_date", file_date)
     deadline = F.to_timestamp(F.date_add("file_date", 2))
     return g.select("source_file", "sensor_id", "file_date", F.col("rows").cast("bigint"), "arrived_at",
@@ -169,4 +173,4 @@ def landing_ingest(spark: SparkSession, base: str, work: str | None = None) -> D
     bronze_dir, ledger_dir = os.path.join(work, "bronze"), os.path.join(work, "ledger")
     ingest_landed(landed, bronze_dir, ledger_dir)
     bronze = read_bronze(spark, bronze_dir, ledger_dir, landed.schema)
-    return landing_audit(bronze)
+    return materialize(landing_audit(bronze), "landing_audit")

@@ -492,7 +492,7 @@ def incident_summary(spark: SparkSession, base: str) -> DataFrame:
                                     F.count_if(~F.col("resolved")).cast("bigint").alias("unresolved"))
     order = first_match([(F.col("severity") == s, o) for s, o in SEVERITY_ORDER.items()], 9)
     return g.select(order.cast("int").alias("severity_order"), "severity", "incidents", "unresolved",
-                    F.round((F.col("incidents") - F.col("unresolved")) * 100.0 / F.col("incidents"), 2).alias("resolution_rate_pct"))
+                    F.round((F.col("incidents") - F.col("unresolved")) * 100.0 / F.col("incidents"), 2).alias("resolution_rate_pct")).orderBy("severity_order")
 
 
 def crisis_triage(spark: SparkSession, base: str) -> DataFrame:

@@ -35,3 +35,35 @@ def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     location = path or table_location(spark, name)
     write_table(df, location)
     return spark.read.parquet(location)
+
+
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the current version of table ``name``, which ``read_published`` finds.
+
+    Every version has a folder of its own, and a small pointer is switched once the version is
+    complete, so jobs that still read the version before are not disturbed.
+    """
+    spark = df.sparkSession
+    location = table_location(spark, name)
+    write_table(df, location)
+    stream = _file_system(spark, _pointer(spark, name)).create(_path(spark, _pointer(spark, name)), True)
+    stream.writeBytes(location)
+    stream.close()
+    return spark.read.parquet(location)
+
+
+def read_published(spark: SparkSession, name: str) -> DataFrame:
+    """The current version of a table stored by ``publish``."""
+    return spark.read.parquet(spark.read.text(_pointer(spark, name)).first()[0])
+
+
+def _pointer(spark: SparkSession, name: str) -> str:
+    return os.path.join(shared_dir(spark), "tables", "current", f"{name}.txt")
+
+
+def _path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -33,10 +33,12 @@ from wattsight.streaming import windows as W
 def read_feed(spark: SparkSession, source_dir: str, glob: str = "device_events.parquet",
               max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw hub feed as a stream of Parquet files (file name glob, declared schema)."""
-    r = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", glob)
+    r = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(source_dir)
+    # A pattern, even of one name, makes the stream accept a single file as well as a folder of parts.
+    pattern = glob if set(glob) & set("*?[") else f"{glob[:-1]}[{glob[-1]}]"
+    return r.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
 def _write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> str:
