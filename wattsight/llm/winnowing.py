@@ -7,8 +7,6 @@ characters therefore share a hash, and the positions kept with the hashes tell w
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, SparkSession
@@ -70,11 +68,11 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     """
     limit_batches(SparkSession.active())
 
+    # A plain series function: Spark evaluates several of these in one Python worker.
     @F.pandas_udf(FINGERPRINT)
-    def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            kept = [winnow(t, gram, window) if t else ([], []) for t in texts]
-            yield pd.DataFrame({"hashes": [h for h, _ in kept], "positions": [p for _, p in kept]})
+    def fingerprints(texts: pd.Series) -> pd.DataFrame:
+        kept = [winnow(t, gram, window) if t else ([], []) for t in texts]
+        return pd.DataFrame({"hashes": [h for h, _ in kept], "positions": [p for _, p in kept]})
 
     return fingerprints(text)
 
