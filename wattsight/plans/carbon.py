@@ -156,3 +156,24 @@ def carbon_reporting_refresh(spark: SparkSession, base: str, run_id: str | None
     step("supply_demand_ratio", supply_demand_frame(t))
     out = spark.createDataFrame(audit, "step int, table_name string, rows bigint, non_compliant_days bigint")
     return materialize(out, "carbon_reporting_audit", table_location(spark, "carbon_reporting_audit", run))
+
+
+def plant_performance_frame(harmonized: DataFrame) -> DataFrame:
+    """Monthly production, capacity factor, availability, unit cost and emission intensity per plant."""
+    kwh, cost = F.col("production_kwh"), F.col("production_cost_eur")
+    month = F.trunc("production_date", "month")
+    g = harmonized.groupBy("plant_id", "source", month.alias("month")).agg(
+        F.sum(kwh).alias("production_kwh"), F.sum("installed_capacity_kwh").alias("_capacity"),
+        F.count_distinct(F.when(kwh > 0, F.col("production_date"))).alias("productive_days"),
+        F.sum(cost).alias("_cost"), F.sum(F.when(cost.isNotNull(), kwh / 1000)).alias("_costed_mwh"),
+        F.sum(kwh * F.col("emission_factor_kgco2_kwh")).alias("_kg"))
+    return g.select(
+        "plant_id", "source", "month", "production_kwh",
+        (F.try_divide("production_kwh", "_capacity") * 100).alias("capacity_factor_pct"), "productive_days",
+        (F.col("productive_days") / F.dayofmonth(F.last_day("month")) * 100).alias("availability_pct"),
+        F.try_divide("_cost", "_costed_mwh").alias("cost_eur_mwh"), F.try_divide("_kg", "production_kwh").alias("intensity_kg_kwh"))
+
+
+def plant_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly performance of each plant."""
+    return plant_performance_frame(harmonize_frame(Tables(spark, base).energy_production))

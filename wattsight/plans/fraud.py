@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from wattsight.functions.rules import first_match, safe_ratio
 from wattsight.operators.joins import attach_scalars
 from wattsight.operators.isolation import fit_forest, flag_top_share, score_forest
+from wattsight.operators.quality import valid_reading
 from wattsight.operators.stats import approx_percentiles, exact_percentiles
-from wattsight.sources.sinks import materialize, table_location
+from wattsight.sources.sinks import materialize, publish, table_location
 from wattsight.sources.tables import Tables
 
 PRICE_EUR_KWH = 0.15
@@ -349,3 +350,30 @@ def fraud_detection_run(spark: SparkSession, base: str, run_id: str | None = Non
     step("loss_summary", loss_summary_frame(plan, net))
     out = spark.createDataFrame(audit, "step int, table_name string, rows bigint")
     return materialize(out, "fraud_detection_audit", table_location(spark, "fraud_detection_audit", run))
+
+
+def substation_energy_balance_frame(substation_days: DataFrame, meter_days: DataFrame, meters: DataFrame) -> DataFrame:
+    """Monthly energy injected, delivered and metered per substation.
+
+    Readings are partitioned by meter once, for de-duplication and for the join to the register.
+    """
+    days = substation_days.distinct().withColumn("month", F.trunc("reading_date", "month"))
+    balance = days.groupBy("substation_id", "month").agg(
+        F.sum("energy_injected_kwh").alias("injected_kwh"), F.sum("energy_delivered_kwh").alias("delivered_kwh"))
+    readings = (meter_days.where(valid_reading("consumption_kwh", 0.0, None)).repartition("meter_id").distinct()
+                .join(meters.select("meter_id", "substation_id"), "meter_id")
+                .join(days.select("substation_id", "reading_date"), ["substation_id", "reading_date"], "left_semi"))
+    metered = (readings.groupBy("substation_id", F.trunc("reading_date", "month").alias("month"), "meter_id")
+               .agg(F.sum("consumption_kwh").alias("kwh"))
+               .groupBy("substation_id", "month").agg(F.sum("kwh").alias("metered_kwh"), F.count(F.lit(1)).alias("meters")))
+    joined = balance.join(metered, ["substation_id", "month"], "left").fillna(0, ["metered_kwh", "meters"])
+    injected, delivered, billed = F.col("injected_kwh"), F.col("delivered_kwh"), F.col("metered_kwh")
+    return joined.select("substation_id", "month", "injected_kwh", "delivered_kwh", "metered_kwh", "meters",
+                         (injected - delivered).alias("line_loss_kwh"), (delivered - billed).alias("unmetered_kwh"),
+                         (F.try_divide(injected - billed, injected) * 100).alias("unbilled_pct"))
+
+
+def substation_energy_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly energy balance per substation, to locate energy that nobody is billed for; writes the table."""
+    t = Tables(spark, base)
+    return publish(substation_energy_balance_frame(t.substation_days, t.meter_days, t.meters), "substation_energy_balance")

@@ -1,23 +1,28 @@
-"""Headered CSV files, as landed by upstream systems (UTF-8, with or without BOM)."""
+"""CSV files with a header, as landed by upstream systems."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
-             glob: str = "*.csv") -> DataFrame:
-    """Read every CSV file under ``path`` matching ``glob``; the file name is kept.
+# Text that stands for NULL, so that an empty text stays one.
+NULL_TEXT = "\\N"
 
-    A declared schema is the default for production; without one the reader infers types,
-    which costs an extra pass and is meant for exploration only. Spark's CSV reader drops a
-    leading byte-order mark.
+# Quotes are doubled inside quoted fields, which may hold line breaks and outer white space.
+LAYOUT = {"header": True, "quote": '"', "escape": '"', "nullValue": NULL_TEXT, "lineSep": "\n", "encoding": "UTF-8",
+          "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+          "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a CSV file, or a folder of parts, with declared column types.
+
+    A value that doesn't fit its type stops the job instead of turning into NULL.
     """
-    reader = spark.read.option("header", True).option("pathGlobFilter", glob)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path).withColumn("source_file", F.col("_metadata.file_name"))
+    return spark.read.options(**LAYOUT, multiLine=True, mode="FAILFAST").schema(schema).csv(path)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a folder of CSV parts that ``read_csv`` reads back unchanged."""
+    df.write.options(**LAYOUT, quoteAll=True).csv(path)

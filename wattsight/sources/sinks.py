@@ -57,6 +57,11 @@ def read_published(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(spark.read.text(_pointer(spark, name)).first()[0])
 
 
+def list_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files and folders that match ``pattern``, by name."""
+    return sorted(found.getPath().toString() for found in _file_system(spark, pattern).globStatus(_path(spark, pattern)) or [])
+
+
 def _pointer(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "tables", "current", f"{name}.txt")
 

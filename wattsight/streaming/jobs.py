@@ -24,8 +24,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattsight.plans.devices import device_register_frame
 from wattsight.plans.readings import path_exists
 from wattsight.session import run_dir
+from wattsight.sources.sinks import publish, write_table
+from wattsight.sources.tables import read_table
 from wattsight.sources.telemetry import HUB_SCHEMAS, RAW_SCHEMA, parse_hub, validity
 from wattsight.streaming import windows as W
 
@@ -155,6 +158,22 @@ stream_alerts = _stream_job("stream_alerts", lambda ev: W.alert_partials(ev["win
 stream_alerts.__doc__ = "Alert rows for hot turbines, weak total solar output and acid digesters per tumbling window."
 
 
+def live_utilization_by_age(spark: SparkSession, base: str, work: str | None = None, glob: str = "device_events.parquet",
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live utilisation of solar and biogas devices by commissioning year; writes the window results.
+
+    The register is stored with the stream's state when a stream starts, so that a restart
+    joins the same values.
+    """
+    work = work or run_dir(spark, "live_utilization")
+    stored = os.path.join(work, "register")
+    if not path_exists(spark, os.path.join(stored, "_SUCCESS")):
+        write_table(device_register_frame(read_table(spark, base, "device_specs")), stored)
+    register = spark.read.parquet(stored)
+    run_partials(spark, base, work, lambda ev: W.utilization_partials(ev["solar"], ev["biogas"], register), glob, max_files_per_trigger)
+    return publish(W.utilization_merge(read_partials(spark, work)), "live_utilization_by_age")
+
+
 def run_drops(spark: SparkSession, source_dir: str, work: str, glob: str = "device_events.parquet",
               max_files_per_trigger: int | None = None) -> None:
     """Drop detection: the compared series is stored per batch; live alerts of a batch

@@ -115,3 +115,24 @@ def drops_from_series(series: DataFrame) -> DataFrame:
     x = x.withColumn("drop", drop)
     hit = F.when(F.col("hub") == "solar", F.col("drop") > 30).otherwise(F.col("drop") > 0.3)
     return x.filter(F.coalesce(hit, F.lit(False))).select("hub", "device_id", "event_ts", "previous_value", "value", "drop")
+
+
+# --------------------------------------------------------------------------- utilisation
+
+def utilization_partials(solar: DataFrame, biogas: DataFrame, register: DataFrame) -> DataFrame:
+    """Output of registered devices per five-minute window, with their register values."""
+    def of(hub: str, events: DataFrame) -> DataFrame:
+        return events.where("PowerOutputKW IS NOT NULL").select(F.lit(hub).alias("hub"), "device_id", "event_ts", "PowerOutputKW")
+    rated = register.where("rated_power_kw IS NOT NULL").select(
+        "device_id", "rated_power_kw", F.year("commissioned_on").alias("commissioning_year"))
+    return (of("solar", solar).unionByName(of("biogas", biogas)).join(rated, "device_id")
+            .groupBy("hub", "device_id", "commissioning_year", "rated_power_kw", bin_start("event_ts", 5).alias("window_start"))
+            .agg(F.sum("PowerOutputKW").alias("power_sum"), F.count(F.lit(1)).alias("power_n")))
+
+
+def utilization_merge(partials: DataFrame) -> DataFrame:
+    device = partials.groupBy("hub", "device_id", "commissioning_year", "rated_power_kw", "window_start").agg(
+        (F.sum("power_sum") / F.sum("power_n")).alias("power_kw"))
+    g = device.groupBy("hub", "commissioning_year", "window_start").agg(
+        F.count(F.lit(1)).alias("devices"), F.sum("power_kw").alias("power_kw"), F.sum("rated_power_kw").alias("rated_power_kw"))
+    return g.withColumn("utilization_pct", F.col("power_kw") / F.col("rated_power_kw") * 100)
