@@ -87,3 +87,12 @@ def test_forest_without_rows(spark):
 def test_incidents_come_in_order_of_severity(spark):
     orders = [r["severity_order"] for r in telemetry.incident_summary(spark, os.path.join(data_root(), "sf0.01")).collect()]
     assert orders and orders == sorted(orders)
+
+
+def test_refreshed_tables_are_found_by_name(spark, sf0001):
+    from wattsight.plans import carbon, demand_response
+    for refresh in (carbon.carbon_reporting_refresh, demand_response.demand_response_refresh):
+        first, second = (refresh(spark, sf0001).orderBy("step").collect() for _ in range(2))
+        assert first == second
+        for row in second:
+            assert read_published(spark, row["table_name"]).count() == row["rows"]

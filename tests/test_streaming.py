@@ -88,3 +88,13 @@ def test_replayed_batch_is_not_written_twice(spark, sf0001, feed, tmp_path):
     first = jobs.wind_minute_stats(spark, src, work, "*.parquet", 2).collect()
     second = jobs.wind_minute_stats(spark, src, work, "*.parquet", 2).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+
+
+def test_drop_table_holds_late_drops(spark, sf0001, tmp_path):
+    """Four batches in arrival order store the same drops as one batch, under the job's name."""
+    from wattsight.sources.sinks import read_published
+    feed = spark.read.parquet(f"{sf0001}/device_events.parquet")
+    feed.repartitionByRange(4, "enqueued_at").write.parquet(f"{tmp_path}/device_events.parquet")
+    whole = set(map(tuple, jobs.sudden_drops(spark, sf0001).collect()))
+    jobs.sudden_drops(spark, str(tmp_path), max_files_per_trigger=1)
+    assert whole and set(map(tuple, read_published(spark, "sudden_drops").collect())) == whole

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattsight.functions.rules import safe_ratio
-from wattsight.sources.sinks import materialize, table_location
+from wattsight.sources.sinks import publish
 from wattsight.sources.tables import Tables
 
 # Sources counted as renewable; every other source is fossil.
@@ -102,12 +102,12 @@ def harmonize_production(spark: SparkSession, base: str) -> DataFrame:
 
 def carbon_emissions(spark: SparkSession, base: str) -> DataFrame:
     """Emissions and carbon cost per plant and day; writes the emissions table."""
-    return materialize(emissions_frame(Tables(spark, base)), "carbon_emissions")
+    return publish(emissions_frame(Tables(spark, base)), "carbon_emissions")
 
 
 def daily_emissions(spark: SparkSession, base: str) -> DataFrame:
     """Daily production, emissions and carbon cost per category."""
-    return materialize(daily_emissions_frame(emissions_frame(Tables(spark, base))), "daily_emissions")
+    return publish(daily_emissions_frame(emissions_frame(Tables(spark, base))), "daily_emissions")
 
 
 def renewable_share(spark: SparkSession, base: str) -> DataFrame:
@@ -130,15 +130,13 @@ def renewable_coverage(spark: SparkSession, base: str) -> DataFrame:
     return renewable_coverage_frame(Tables(spark, base))
 
 
-def carbon_reporting_refresh(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+def carbon_reporting_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Refresh the carbon report tables in order and write the run audit."""
-    import uuid
     t = Tables(spark, base)
-    run = run_id or uuid.uuid4().hex[:12]
     audit = []
 
     def step(name, df, non_compliant=False):
-        stored = materialize(df, name, table_location(spark, name, run))
+        stored = publish(df, name)
         bad = stored.filter(~F.col("compliant")).count() if non_compliant else None
         audit.append((len(audit) + 1, name, stored.count(), bad))
         return stored
@@ -155,7 +153,7 @@ def carbon_reporting_refresh(spark: SparkSession, base: str, run_id: str | None
     step("target_compliance", target_compliance_frame(em), non_compliant=True)
     step("supply_demand_ratio", supply_demand_frame(t))
     out = spark.createDataFrame(audit, "step int, table_name string, rows bigint, non_compliant_days bigint")
-    return materialize(out, "carbon_reporting_audit", table_location(spark, "carbon_reporting_audit", run))
+    return publish(out, "carbon_reporting_audit")
 
 
 def plant_performance_frame(harmonized: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from wattsight.functions.rules import first_match, safe_ratio
 from wattsight.operators.intervals import flag_intervals
 from wattsight.operators.stats import most_frequent
 from wattsight.plans.consumption import active_windows, clean_readings, hourly_prices, hourly_weather, site_hour_load
-from wattsight.sources.sinks import materialize, table_location
+from wattsight.sources.sinks import materialize, publish
 from wattsight.sources.tables import Tables
 from wattsight.sources.telemetry import hub_events
 
@@ -123,7 +123,7 @@ def battery_dispatch(spark: SparkSession, base: str) -> DataFrame:
 def demand_response_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Site hours whose price signal or load is not normal; replaces the alert table."""
     ctx = materialize(hourly_site_context_frame(Tables(spark, base)), "hourly_site_context")
-    return materialize(dr_alerts_frame(price_signals_frame(ctx), baseline_anomalies_frame(ctx)), "demand_response_alerts")
+    return publish(dr_alerts_frame(price_signals_frame(ctx), baseline_anomalies_frame(ctx)), "demand_response_alerts")
 
 
 def dr_signal_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -136,19 +136,17 @@ def battery_action_summary(spark: SparkSession, base: str) -> DataFrame:
     return battery_summary_frame(battery_dispatch_frame(Tables(spark, base)))
 
 
-def demand_response_refresh(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+def demand_response_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Refresh every demand-response table in order; one audit row per table written.
 
     Each table replaces its previous version (overwrite), later steps read the stored
     tables, so a second run gives the same tables and the same audit.
     """
-    import uuid
     t = Tables(spark, base)
-    run = run_id or uuid.uuid4().hex[:12]
     audit = []
 
     def step(name, df):
-        stored = materialize(df, name, table_location(spark, name, run))
+        stored = publish(df, name)
         audit.append((len(audit) + 1, name, stored.count()))
         return stored
 
@@ -160,4 +158,4 @@ def demand_response_refresh(spark: SparkSession, base: str, run_id: str | None =
     step("dr_signal_summary", signal_summary_frame(sig))
     step("battery_action_summary", battery_summary_frame(disp))
     out = spark.createDataFrame(audit, "step int, table_name string, rows bigint")
-    return materialize(out, "demand_response_audit", table_location(spark, "demand_response_audit", run))
+    return publish(out, "demand_response_audit")

@@ -16,7 +16,7 @@ from wattsight.operators.joins import attach_scalars
 from wattsight.operators.isolation import fit_forest, flag_top_share, score_forest
 from wattsight.operators.quality import valid_reading
 from wattsight.operators.stats import approx_percentiles, exact_percentiles
-from wattsight.sources.sinks import materialize, publish, table_location
+from wattsight.sources.sinks import materialize, publish
 from wattsight.sources.tables import Tables
 
 PRICE_EUR_KWH = 0.15
@@ -329,15 +329,13 @@ def detection_check(spark: SparkSession, base: str) -> DataFrame:
                     F.round(safe_ratio(F.col("caught_by_any") * 100.0, F.col("confirmed")), 2).alias("recall_pct"))
 
 
-def fraud_detection_run(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+def fraud_detection_run(spark: SparkSession, base: str) -> DataFrame:
     """Run the fraud job end to end, writing each gold table; one audit row per table."""
-    import uuid
     t = Tables(spark, base)
-    run = run_id or uuid.uuid4().hex[:12]
     audit = []
 
     def step(name, df):
-        stored = materialize(df, name, table_location(spark, name, run))
+        stored = publish(df, name)
         audit.append((len(audit) + 1, name, stored.count()))
         return stored
 
@@ -349,7 +347,7 @@ def fraud_detection_run(spark: SparkSession, base: str, run_id: str | None = Non
     net = step("network_action_plan", network_plan_frame(losses))
     step("loss_summary", loss_summary_frame(plan, net))
     out = spark.createDataFrame(audit, "step int, table_name string, rows bigint")
-    return materialize(out, "fraud_detection_audit", table_location(spark, "fraud_detection_audit", run))
+    return publish(out, "fraud_detection_audit")
 
 
 def substation_energy_balance_frame(substation_days: DataFrame, meter_days: DataFrame, meters: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattsight.functions.rules import first_match, safe_ratio
 from wattsight.plans.consumption import silver_enriched_frame, silver_hourly_frame
-from wattsight.sources.sinks import materialize
+from wattsight.sources.sinks import materialize, publish
 from wattsight.sources.tables import Tables
 
 CURTAIL_SHARE = 0.3
@@ -211,7 +211,7 @@ def sigma_outliers(spark: SparkSession, base: str) -> DataFrame:
 
 def gold_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily per-site energy, load, baseline, forecast error, prices, weather, anomalies."""
-    return materialize(gold_daily_frame(Tables(spark, base)), "gold_daily")
+    return publish(gold_daily_frame(Tables(spark, base)), "gold_daily")
 
 
 def site_kpis_frame(daily: DataFrame, sites: DataFrame) -> DataFrame:
@@ -230,7 +230,7 @@ def site_kpis_frame(daily: DataFrame, sites: DataFrame) -> DataFrame:
 def site_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Per-site headline figures over the span."""
     t = Tables(spark, base)
-    return materialize(site_kpis_frame(gold_daily_frame(t), t.sites), "site_kpis")
+    return publish(site_kpis_frame(gold_daily_frame(t), t.sites), "site_kpis")
 
 
 def gold_by_type_frame(enriched: DataFrame) -> DataFrame:
@@ -251,13 +251,13 @@ def gold_by_type_frame(enriched: DataFrame) -> DataFrame:
 
 def gold_by_type(spark: SparkSession, base: str) -> DataFrame:
     """Daily energy, capacity, load factor, price and sites per site type."""
-    return materialize(gold_by_type_frame(silver_enriched_frame(Tables(spark, base))), "gold_by_type")
+    return publish(gold_by_type_frame(silver_enriched_frame(Tables(spark, base))), "gold_by_type")
 
 
 def curtailment_opportunities(spark: SparkSession, base: str) -> DataFrame:
     """Flexible-site hours that could be curtailed, with signal and net gain."""
     t = Tables(spark, base)
-    return materialize(curtailment_frame(silver_enriched_frame(t), t.sites), "curtailment_opportunities")
+    return publish(curtailment_frame(silver_enriched_frame(t), t.sites), "curtailment_opportunities")
 
 
 def curtailment_running_total(spark: SparkSession, base: str) -> DataFrame:
@@ -282,7 +282,7 @@ def gold_monthly_frame(daily: DataFrame) -> DataFrame:
 
 def gold_monthly(spark: SparkSession, base: str) -> DataFrame:
     """Per site and month: energy, mean load factor, mean price and anomalies."""
-    return materialize(gold_monthly_frame(gold_daily_frame(Tables(spark, base))), "gold_monthly")
+    return publish(gold_monthly_frame(gold_daily_frame(Tables(spark, base))), "gold_monthly")
 
 
 def active_alerts_frame(ef: DataFrame) -> DataFrame:
@@ -300,7 +300,7 @@ def active_alerts_frame(ef: DataFrame) -> DataFrame:
 
 def active_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Hourly alerts for anomalies, price spikes and large forecast errors."""
-    return materialize(active_alerts_frame(enriched_with_forecast(Tables(spark, base))), "active_alerts")
+    return publish(active_alerts_frame(enriched_with_forecast(Tables(spark, base))), "active_alerts")
 
 
 def kpi_alerts_frame(daily: DataFrame) -> DataFrame:
@@ -410,24 +410,21 @@ def executive_dashboard(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- end-to-end job
 
-def medallion_refresh(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+def medallion_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Run the consumption job from landed files to gold, gating each layer on rows.
 
     Each layer is written as a table and the next layer reads it back by location, so the
     plans stay short and a lost executor only recomputes from the last written table. A
     layer is written only if the layer before it has rows; otherwise the run stops with
-    ``FAILED`` for that layer and ``SKIPPED`` for the rest. A rerun with the same
-    ``run_id`` overwrites the same tables.
+    ``FAILED`` for that layer and ``SKIPPED`` for the rest. A rerun
+    replaces the tables.
     """
     import os
-    import uuid
     from wattsight.plans.consumption import enrich_hourly
     from wattsight.plans.forecast import fit_and_score, usable_rows, LABEL, FEATURES
     from wattsight.plans.readings import ingest_landed, landing_audit, read_bronze
-    from wattsight.sources.sinks import table_location
+    from wattsight.session import run_dir
     t = Tables(spark, base)
-    run = run_id or uuid.uuid4().hex[:12]
-    loc = lambda name: table_location(spark, name, run)
     audit: list[tuple] = []
     state = {"failed": False}
 
@@ -435,14 +432,14 @@ def medallion_refresh(spark: SparkSession, base: str, run_id: str | None = None)
         if state["failed"]:
             audit.append((len(audit) + 1, name, 0, "SKIPPED"))
             return None
-        stored = materialize(build(), name, loc(name))
+        stored = publish(build(), name)
         n = stored.count()
         audit.append((len(audit) + 1, name, n, "OK" if n > 0 else "FAILED"))
         if n == 0:
             state["failed"] = True
         return stored
 
-    landing = loc("bronze_landing")
+    landing = run_dir(spark, "landing")
     bronze_dir, ledger_dir = os.path.join(landing, "bronze"), os.path.join(landing, "ledger")
     ingest_landed(t.site_loads, bronze_dir, ledger_dir)
     bronze = read_bronze(spark, bronze_dir, ledger_dir, t.site_loads.schema)
@@ -454,7 +451,7 @@ def medallion_refresh(spark: SparkSession, base: str, run_id: str | None = None)
     if enriched is not None and not state["failed"]:
         rows = usable_rows(enriched).select("site_id", "hour_ts", LABEL, *[c for c in FEATURES if c != LABEL])
         scored, _ = fit_and_score(rows)
-        preds = materialize(scored.select("site_id", "hour_ts", "forecast_mw"), "load_forecast", loc("load_forecast"))
+        preds = publish(scored.select("site_id", "hour_ts", "forecast_mw"), "load_forecast")
         with_fc = enriched.drop("baseline_prev_mw").join(preds, ["site_id", "hour_ts"], "left")
     daily = step("gold_daily", lambda: daily_frame(with_fc))
     step("site_kpis", lambda: site_kpis_frame(daily, t.sites))
@@ -463,4 +460,4 @@ def medallion_refresh(spark: SparkSession, base: str, run_id: str | None = None)
     step("gold_monthly", lambda: gold_monthly_frame(daily))
     step("active_alerts", lambda: active_alerts_frame(with_fc))
     out = spark.createDataFrame(audit, "step int, table_name string, rows bigint, status string")
-    return materialize(out, "medallion_audit", loc("medallion_audit"))
+    return publish(out, "medallion_audit")

@@ -61,7 +61,9 @@ def new_events(valid: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
     spark = valid.sparkSession
     distinct = valid.withColumn("event_date", F.to_date("event_ts")).dropDuplicates(["hub", "body"])
     if path_exists(spark, seen_dir):
-        prior = (spark.read.parquet(seen_dir).filter(F.col("batch_id") < batch_id)
+        # Dates as literals, so that only their partitions are read.
+        dates = [row[0] for row in distinct.select("event_date").distinct().collect()]
+        prior = (spark.read.parquet(seen_dir).filter((F.col("batch_id") < batch_id) & F.col("event_date").isin(dates))
                  .select("hub", "event_date", "body"))
         distinct = distinct.join(prior, ["hub", "event_date", "body"], "left_anti")
     path = _write_batch(distinct.select("hub", "partition_id", "seq", "enqueued_at", "body", "event_date"),
@@ -139,11 +141,12 @@ def read_partials(spark: SparkSession, work: str) -> DataFrame:
 
 
 def _stream_job(name: str, build, merge):
+    """A job that runs the stream to the end of its input and replaces the table ``name`` with the results so far."""
     def job(spark: SparkSession, base: str, work: str | None = None, glob: str = "device_events.parquet",
             max_files_per_trigger: int | None = None) -> DataFrame:
         work = work or run_dir(spark, name)
         run_partials(spark, base, work, build, glob, max_files_per_trigger)
-        return merge(read_partials(spark, work))
+        return publish(merge(read_partials(spark, work)), name)
     job.__name__ = name
     return job
 
@@ -174,41 +177,10 @@ def live_utilization_by_age(spark: SparkSession, base: str, work: str | None = N
     return publish(W.utilization_merge(read_partials(spark, work)), "live_utilization_by_age")
 
 
-def run_drops(spark: SparkSession, source_dir: str, work: str, glob: str = "device_events.parquet",
-              max_files_per_trigger: int | None = None) -> None:
-    """Drop detection: the compared series is stored per batch; live alerts of a batch
-    compare its readings with each device's last stored reading of earlier batches."""
+sudden_drops = _stream_job("sudden_drops", lambda ev: W.drop_series(ev["solar"], ev["biogas"]), W.drops_from_series)
+sudden_drops.__doc__ = """Sudden output drops on inverters and pH drops on digesters.
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        fresh = new_events(_valid_rows(df), batch_id, os.path.join(work, "_seen"))
-        ev = _parse_all(fresh, ("solar", "biogas"))
-        series_dir = os.path.join(work, "partials")
-        batch_series = W.drop_series(ev["solar"], ev["biogas"])
-        written = spark.read.parquet(_write_batch(batch_series, series_dir, batch_id))
-        context = written
-        prior = spark.read.parquet(series_dir).filter(F.col("batch_id") < batch_id).drop("batch_id")
-        touched = written.select("hub", "device_id").distinct()
-        last = (prior.join(touched, ["hub", "device_id"], "left_semi").groupBy("hub", "device_id")
-                .agg(F.max_by(F.struct("event_ts", "value"), F.struct("event_ts", "value")).alias("_l"))
-                .select("hub", "device_id", "_l.event_ts", "_l.value"))
-        context = written.unionByName(last)
-        alerts = W.drops_from_series(context).join(written.select("hub", "device_id", "event_ts"),
-                                                   ["hub", "device_id", "event_ts"], "left_semi")
-        _write_batch(alerts, os.path.join(work, "alerts"), batch_id)
-
-    _run(read_feed(spark, source_dir, glob, max_files_per_trigger), os.path.join(work, "_checkpoint"), handle)
-
-
-def sudden_drops(spark: SparkSession, base: str, work: str | None = None, glob: str = "device_events.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sudden output drops on inverters and pH drops on digesters, over the whole stream.
-
-    The returned result is computed over the stored series, so late readings take their
-    place in time order; the per-batch alerts table holds the live alerts.
-    """
-    work = work or run_dir(spark, "sudden_drops")
-    run_drops(spark, base, work, glob, max_files_per_trigger)
-    return W.drops_from_series(read_partials(spark, work))
+Drops are found on the stored series, so late readings take their place in time order."""
 
 
 def telemetry_ingest(spark: SparkSession, base: str, work: str | None = None, glob: str = "device_events.parquet",
