@@ -4,8 +4,8 @@ WITH r AS (
                      try_strptime(trim(reading_time), '%Y-%m-%d %H:%M:%S')) AS ts
   FROM (SELECT DISTINCT * FROM site_loads)
   WHERE status = 'OK' AND consumption_mw IS NOT NULL AND NOT isnan(consumption_mw) AND consumption_mw >= 0),
-sensor AS (SELECT site_id, date_trunc('hour', ts) AS hour_ts, sensor_id, avg(consumption_mw) AS m FROM r WHERE ts IS NOT NULL GROUP BY 1, 2, 3),
-h AS (SELECT site_id, hour_ts, sum(m::DECIMAL(38, 18))::DOUBLE AS load_mw FROM sensor GROUP BY 1, 2),
+sensor AS (SELECT site_id, date_trunc('hour', ts) AS hour_ts, sensor_id, sum(consumption_mw::DECIMAL(30, 12))::DOUBLE / count(*) AS m FROM r WHERE ts IS NOT NULL GROUP BY 1, 2, 3),
+h AS (SELECT site_id, hour_ts, sum(m::DECIMAL(30, 12))::DOUBLE AS load_mw FROM sensor GROUP BY 1, 2),
 p AS (SELECT date_trunc('hour', price_ts::TIMESTAMP) AS hour_ts, avg(price_eur) AS pa, max(price_eur) AS pm
       FROM (SELECT DISTINCT * FROM market_prices WHERE market = 'DAY_AHEAD') GROUP BY 1),
 wx AS (SELECT region, obs_time::TIMESTAMP AS hour_ts, avg(temperature_c) AS t, avg(wind_speed_ms) AS w, avg(cloud_cover_pct) AS c
