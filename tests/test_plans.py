@@ -37,3 +37,21 @@ def test_no_cartesian_product_or_row_python(spark, sf001, job):
 def test_enriched_windows_share_one_sort(spark, sf001):
     plan = plan_text(consumption.silver_enriched_frame(Tables(spark, sf001)))
     assert plan.count("Window [") <= 2
+
+
+def test_context_and_gap_filling_shuffle_readings_once(spark, sf001):
+    for job in (demand_response.hourly_site_context, readings.gap_fill):
+        plan = plan_text(job(spark, sf001))
+        assert plan.count("REPARTITION_BY_COL") == 1
+        assert len([line for line in plan.splitlines() if "FileScan" in line and "site_loads" in line]) == 1
+
+
+def test_recent_events_are_filtered_before_the_shuffle(spark, sf001):
+    recent = telemetry.recent_events(spark, sf001, "wind", 30)
+    lines = plan_text(recent).splitlines()
+    shuffle = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert any("Filter" in line and "Timestamp" in line and "<=" in line for line in lines[shuffle:])
+    everything = telemetry.events(spark, sf001, "wind")
+    last = everything.agg({"event_ts": "max"}).first()[0]
+    near = everything.where(f"event_ts > timestamp'{last}' - interval 30 minutes")
+    assert 0 < recent.count() == near.count() < everything.count()

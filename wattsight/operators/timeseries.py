@@ -66,11 +66,7 @@ def exp_smooth(df: DataFrame, key: str, ts: str, col: str, alpha: float = 0.3,
 
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(ts, kind="mergesort")
-        values = pdf[col].to_numpy(dtype="float64")
-        result = values.copy()
-        for i in range(1, len(values)):
-            result[i] = alpha * values[i] + (1.0 - alpha) * result[i - 1]
-        pdf[out] = result
+        pdf[out] = pdf[col].astype("float64").ewm(alpha=alpha, adjust=False).mean()
         return pdf
 
     schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in fields] + [f"{out} double"])

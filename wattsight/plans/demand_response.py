@@ -7,7 +7,7 @@ anomalies and battery actions are rule chains over that hourly table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattsight.functions.rules import first_match, safe_ratio
@@ -23,7 +23,8 @@ CURTAIL_SHARE = 0.3
 
 def hourly_site_context_frame(t: Tables) -> DataFrame:
     readings = clean_readings(t.site_loads, hi=None, statuses=("OK",))
-    hourly = site_hour_load(readings).select("site_id", "hour_ts", "load_mw")
+    observed = F.avg("load_mw").over(Window.partitionBy("site_id"))
+    hourly = site_hour_load(readings).select("site_id", "hour_ts", "load_mw", observed.alias("observed_mean_mw"))
     prices = hourly_prices(t.market_prices).select("hour_ts", F.col("price_avg").alias("price_avg_eur_mwh"),
                                                    F.col("price_max").alias("price_max_eur_mwh"))
     sites = t.sites.select("site_id", "site_type", "flexible", "capacity_mw", "baseline_mw",
@@ -31,8 +32,6 @@ def hourly_site_context_frame(t: Tables) -> DataFrame:
     df = hourly.join(prices, "hour_ts", "left").join(sites, "site_id", "left")
     weather = hourly_weather(t.weather_hourly).select("region", "hour_ts", "temperature_c", "wind_speed_ms", "cloud_cover_pct")
     df = df.join(weather, ["region", "hour_ts"], "left")
-    observed = df.groupBy("site_id").agg(F.avg("load_mw").alias("observed_mean_mw"))
-    df = df.join(observed, "site_id", "left")
     df = flag_intervals(df, active_windows(t.maintenance_windows), "site_id", "hour_ts", "in_maintenance")
     return df.select("site_id", "hour_ts", "load_mw", "price_avg_eur_mwh", "price_max_eur_mwh", "temperature_c",
                      "wind_speed_ms", "cloud_cover_pct", "site_type", "flexible", "capacity_mw", "baseline_mw",

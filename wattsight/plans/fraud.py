@@ -128,7 +128,7 @@ def isolation_frame(profiles: DataFrame, n_trees: int = 100, sample_size: int =
     feats = (profiles.filter(F.col("readings") > ISOLATION_MIN_READINGS)
              .select("meter_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in ISOLATION_FEATURES]))
     nodes = fit_forest(feats, "meter_id", ISOLATION_FEATURES, n_trees, sample_size, seed)
-    scores = score_forest(feats, nodes, "meter_id", ISOLATION_FEATURES, sample_size)
+    scores = materialize(score_forest(feats, nodes, "meter_id", ISOLATION_FEATURES, sample_size), "meter_scores")
     return flag_top_share(scores, contamination)
 
 

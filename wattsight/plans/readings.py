@@ -60,11 +60,11 @@ def gap_fill_frame(site_loads: DataFrame) -> DataFrame:
     """Quarter-hour slots per sensor; an isolated slot without a valid reading takes the
     mean of the valid slots exactly 15 minutes before and after.
 
-    Slots are grouped first (one row per sensor and slot), so the neighbour frames run over
-    a sensor's slot series, partitioned by sensor.
+    Raw readings are shuffled once, by sensor and slot, which serves the removal of copies and
+    the grouping. The neighbour frames then run over a sensor's slots, one short row each.
     """
-    rows = (site_loads.distinct().withColumn("reading_ts", parse_timestamp("reading_time"))
-            .filter(F.col("reading_ts").isNotNull()))
+    rows = (site_loads.withColumn("reading_ts", parse_timestamp("reading_time"))
+            .filter(F.col("reading_ts").isNotNull()).repartition("sensor_id", "reading_ts").distinct())
     c = F.col("consumption_mw")
     slots = rows.groupBy("sensor_id", "reading_ts").agg(
         F.max("site_id").alias("site_id"),

@@ -2,7 +2,7 @@
 
 Most reports look back over a span ending at ``as_of``, the latest event time of the hub:
 the window is ``(as_of - span, as_of]``. ``as_of`` is one scalar aggregate evaluated on
-the cluster; the window bound then becomes a literal filter that Spark pushes down.
+the cluster; the window bound is then a literal filter that runs before any shuffle.
 The streaming versions in :mod:`wattsight.streaming` share these expressions.
 """
 
@@ -16,7 +16,7 @@ from wattsight.functions.times import bin_start
 from wattsight.operators.joins import scalar_row
 from wattsight.operators.stats import arg_max, exact_percentiles, most_frequent
 from wattsight.sources.tables import Tables
-from wattsight.sources.telemetry import anomaly_set, hub_events
+from wattsight.sources.telemetry import anomaly_set, delivered_events, hub_events
 
 # Hard limits of the telemetry reports.
 GENERATOR_TEMP_MAX_C = 95.0
@@ -30,14 +30,23 @@ def events(spark: SparkSession, base: str, hub: str) -> DataFrame:
     return hub_events(Tables(spark, base).device_events, hub)
 
 
-def last_span(df: DataFrame, minutes: int, ts: str = "event_ts") -> DataFrame:
-    """Rows with ``ts`` in ``(as_of - minutes, as_of]``, ``as_of`` the latest ``ts``."""
-    as_of = scalar_row(df.agg(F.max(ts).alias("as_of")))["as_of"]
+def latest_event(spark: SparkSession, base: str, hub: str):
+    """Time of the latest event of ``hub``, None if it has none. Redeliveries cannot change it, so they stay in."""
+    return scalar_row(delivered_events(Tables(spark, base).device_events, hub).agg(F.max("event_ts").alias("as_of")))["as_of"]
+
+
+def recent_events(spark: SparkSession, base: str, hub: str, minutes: int) -> DataFrame:
+    """Events of ``hub`` in ``(as_of - minutes, as_of]``, ``as_of`` the time of its latest event.
+
+    The bounds reach the deliveries before redeliveries are removed, so only the span is shuffled.
+    """
+    as_of = latest_event(spark, base, hub)
     if as_of is None:
-        return df.limit(0)
+        return events(spark, base, hub).limit(0)
     hi = F.lit(as_of).cast("timestamp")
     lo = hi - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
-    return df.filter((F.col(ts) > lo) & (F.col(ts) <= hi))
+    delivered = delivered_events(Tables(spark, base).device_events, hub)
+    return hub_events(delivered.filter((F.col("event_ts") > lo) & (F.col("event_ts") <= hi)), hub)
 
 
 def anomalies_count(label: str | None = None) -> Column:
@@ -49,7 +58,7 @@ def anomalies_count(label: str | None = None) -> Column:
 
 def wind_recent_stats(spark: SparkSession, base: str) -> DataFrame:
     """Mean power and wind per turbine over the last 10 minutes, with its park."""
-    w = last_span(events(spark, base, "wind"), 10)
+    w = recent_events(spark, base, "wind", 10)
     g = w.groupBy("device_id").agg(F.round(F.avg("PowerOutputKW"), 1).alias("avg_power_kw"),
                                    F.round(F.avg("WindSpeedMs"), 1).alias("avg_wind_ms"),
                                    F.count(F.lit(1)).alias("events"))
@@ -60,8 +69,8 @@ def wind_recent_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def limit_exceedances(spark: SparkSession, base: str) -> DataFrame:
     """Readings over hard limits: generator temperature, vibration, hydrogen sulphide."""
-    wind = last_span(events(spark, base, "wind"), 30)
-    bio = last_span(events(spark, base, "biogas"), 60)
+    wind = recent_events(spark, base, "wind", 30)
+    bio = recent_events(spark, base, "biogas", 60)
     def over(df, name, col, limit):
         return df.filter(F.col(col) > limit).select(
             F.lit(name).alias("limit_name"), "device_id", "event_ts", F.col(col).alias("value"),
@@ -73,7 +82,7 @@ def limit_exceedances(spark: SparkSession, base: str) -> DataFrame:
 
 def wind_efficiency(spark: SparkSession, base: str) -> DataFrame:
     """Per turbine and 5-minute bin: mean power over the cube of mean wind, usable wind only."""
-    w = last_span(events(spark, base, "wind"), 30).filter(F.col("WindSpeedMs").between(4, 20))
+    w = recent_events(spark, base, "wind", 30).filter(F.col("WindSpeedMs").between(4, 20))
     g = w.groupBy("device_id", bin_start("event_ts", 5).alias("bin_start")).agg(
         F.avg("PowerOutputKW").alias("avg_power_kw"), F.avg("WindSpeedMs").alias("avg_wind_ms"),
         F.count(F.lit(1)).alias("events"))
@@ -89,7 +98,7 @@ def wind_status(max_temp: Column, max_vib: Column) -> Column:
 
 def wind_health(spark: SparkSession, base: str) -> DataFrame:
     """Health status per turbine over the last 30 minutes."""
-    w = last_span(events(spark, base, "wind"), 30)
+    w = recent_events(spark, base, "wind", 30)
     g = w.groupBy("device_id").agg(F.max("GeneratorTempC").alias("max_temp_c"),
                                    F.max("VibrationMmS").alias("max_vibration"),
                                    F.avg("PowerOutputKW").alias("avg_power_kw"))
@@ -115,7 +124,7 @@ def regular_wind_series(spark: SparkSession, base: str) -> DataFrame:
 
 def solar_zone_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per inverter and per zone over the last hour: power, efficiency, temperature, anomalies."""
-    s = last_span(events(spark, base, "solar"), 60)
+    s = recent_events(spark, base, "solar", 60)
     zone = most_frequent(s, ["device_id"], "Zone", "_zone")
     s = s.join(zone, "device_id", "left").drop("Zone").withColumnRenamed("_zone", "zone")
     aggs = [F.avg("PowerOutputKW").alias("avg_power_kw"), F.avg("Efficiency").alias("avg_efficiency"),
@@ -130,7 +139,7 @@ def solar_zone_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def solar_performance_ratio(spark: SparkSession, base: str) -> DataFrame:
     """Theoretical output and performance ratio of each solar event of the last 30 minutes."""
-    s = last_span(events(spark, base, "solar"), 30)
+    s = recent_events(spark, base, "solar", 30)
     theo = F.col("Irradiance") * F.col("CapacityKW") / 1000 * SOLAR_DERATE
     p = F.col("PowerOutputKW")
     ratio = (F.when(theo.isNull() | p.isNull(), F.lit(None).cast("double"))
@@ -142,14 +151,14 @@ def solar_performance_ratio(spark: SparkSession, base: str) -> DataFrame:
 
 def solar_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Five-minute farm timeline for the last hour."""
-    s = last_span(events(spark, base, "solar"), 60)
+    s = recent_events(spark, base, "solar", 60)
     return s.groupBy(bin_start("event_ts", 5).alias("bin_start")).agg(
         F.sum("PowerOutputKW").alias("total_power_kw"), anomalies_count().cast("bigint").alias("anomalies"),
         F.avg("Irradiance").alias("avg_irradiance"), F.count(F.lit(1)).cast("bigint").alias("events"))
 
 
 def _good_sun(spark, base):
-    s = last_span(events(spark, base, "solar"), 60)
+    s = recent_events(spark, base, "solar", 60)
     return s.filter((F.col("Irradiance") > GOOD_SUN_W_M2) & F.col("PowerOutputKW").isNotNull())
 
 
@@ -180,9 +189,8 @@ def solar_output_stability(spark: SparkSession, base: str) -> DataFrame:
 
 def solar_capacity_factor(spark: SparkSession, base: str) -> DataFrame:
     """Mean output over the last hour as a share of the inverter's rated capacity."""
-    all_s = events(spark, base, "solar")
-    rated = all_s.groupBy("device_id").agg(F.max("CapacityKW").alias("capacity_kw"))
-    s = last_span(all_s, 60)
+    rated = delivered_events(Tables(spark, base).device_events, "solar").groupBy("device_id").agg(F.max("CapacityKW").alias("capacity_kw"))
+    s = recent_events(spark, base, "solar", 60)
     g = s.groupBy("device_id").agg(F.avg("PowerOutputKW").alias("avg_power_kw")).join(rated, "device_id", "left")
     cf = F.round(F.try_divide(F.col("avg_power_kw"), F.when(F.col("capacity_kw") != 0, F.col("capacity_kw"))) * 100, 1)
     return g.select(F.col("device_id").alias("inverter_id"), "avg_power_kw", "capacity_kw", cf.alias("capacity_factor_pct"))
@@ -190,7 +198,7 @@ def solar_capacity_factor(spark: SparkSession, base: str) -> DataFrame:
 
 def solar_risk(spark: SparkSession, base: str) -> DataFrame:
     """Risk level per inverter over the last 30 minutes."""
-    s = last_span(events(spark, base, "solar"), 30)
+    s = recent_events(spark, base, "solar", 30)
     g = s.groupBy("device_id").agg(
         anomalies_count("InverterFault").alias("faults"), anomalies_count().alias("anomalies"),
         F.max("PanelTempC").alias("max_panel_temp_c"), F.avg("Efficiency").alias("avg_efficiency"))
@@ -203,7 +211,7 @@ def solar_risk(spark: SparkSession, base: str) -> DataFrame:
 
 def solar_health(spark: SparkSession, base: str) -> DataFrame:
     """Health score and status per inverter over the last 30 minutes."""
-    s = last_span(events(spark, base, "solar"), 30)
+    s = recent_events(spark, base, "solar", 30)
     zone = most_frequent(s, ["device_id"], "Zone", "zone")
     g = s.groupBy("device_id").agg(
         F.max("CapacityKW").alias("capacity_kw"), anomalies_count("InverterFault").alias("faults"),
@@ -228,7 +236,7 @@ def anomaly_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Anomaly counts per hub, device and label over each hub's last hour."""
     parts = []
     for hub in ("solar", "biogas"):
-        e = last_span(events(spark, base, hub), 60)
+        e = recent_events(spark, base, hub, 60)
         totals = e.groupBy("device_id").agg(F.count(F.lit(1)).alias("_all"))
         a = e.filter(anomaly_set()).groupBy("device_id", "Anomaly").agg(
             F.count(F.lit(1)).alias("anomalies"), F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))
@@ -247,7 +255,7 @@ def alert_history(spark: SparkSession, base: str) -> DataFrame:
     inverter and label within the last hour is added, marked ``PENDING``.
     """
     s = events(spark, base, "solar").filter(anomaly_set())
-    as_of = scalar_row(events(spark, base, "solar").agg(F.max("event_ts").alias("a")))["a"]
+    as_of = latest_event(spark, base, "solar")
     hi = F.lit(as_of).cast("timestamp")
     lo = hi - F.expr("INTERVAL 1 HOUR")
     past = (s.filter(F.col("event_ts") <= lo)
@@ -265,7 +273,7 @@ def alert_history(spark: SparkSession, base: str) -> DataFrame:
 
 def biogas_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Per digester and 5-minute bin over the last hour: methane, pH, power, anomalies."""
-    b = last_span(events(spark, base, "biogas"), 60)
+    b = recent_events(spark, base, "biogas", 60)
     g = b.groupBy("device_id", bin_start("event_ts", 5).alias("bin_start")).agg(
         F.avg("MethanePct").alias("avg_methane_pct"), F.avg("pH").alias("avg_ph"),
         F.avg("PowerOutputKW").alias("avg_power_kw"), anomalies_count().cast("bigint").alias("anomalies"),
@@ -275,7 +283,7 @@ def biogas_timeline(spark: SparkSession, base: str) -> DataFrame:
 
 def biogas_extremes(spark: SparkSession, base: str) -> DataFrame:
     """Each digester's worst hydrogen sulphide reading of the last hour, with the event."""
-    b = last_span(events(spark, base, "biogas"), 60).filter(F.col("H2SPpm").isNotNull())
+    b = recent_events(spark, base, "biogas", 60).filter(F.col("H2SPpm").isNotNull())
     top = arg_max(b, ["device_id"], F.struct(F.col("H2SPpm"), -F.unix_micros("event_ts")),
                   ["event_ts", "H2SPpm", "pH", "MethanePct", "DigesteurTempC", "Anomaly"])
     return top.select(F.col("device_id").alias("digester_id"), "event_ts", F.col("H2SPpm").alias("h2s_ppm"),
@@ -285,7 +293,7 @@ def biogas_extremes(spark: SparkSession, base: str) -> DataFrame:
 
 def methane_stability(spark: SparkSession, base: str) -> DataFrame:
     """Methane percentiles per digester over the last hour, their mean and spread."""
-    b = last_span(events(spark, base, "biogas"), 60).filter(F.col("MethanePct").isNotNull())
+    b = recent_events(spark, base, "biogas", 60).filter(F.col("MethanePct").isNotNull())
     ps = {"p05": 500, "p25": 2500, "p50": 5000, "p75": 7500, "p95": 9500}
     pct = exact_percentiles(b, ["device_id"], "MethanePct", ps)
     pct = pct.select("device_id", *[F.round(k, 1).alias(k) for k in ps])
@@ -297,7 +305,7 @@ def methane_stability(spark: SparkSession, base: str) -> DataFrame:
 
 def biogas_zones(spark: SparkSession, base: str) -> DataFrame:
     """Whether each recent digester reading lies in the safe operating zone, per measure."""
-    b = last_span(events(spark, base, "biogas"), 10)
+    b = recent_events(spark, base, "biogas", 10)
     f = lambda c: F.coalesce(c, F.lit(False))
     t = f(F.col("DigesteurTempC").between(35, 42))
     ph = f(F.col("pH").between(6.5, 7.8))
@@ -309,7 +317,7 @@ def biogas_zones(spark: SparkSession, base: str) -> DataFrame:
 
 def biogas_risk(spark: SparkSession, base: str) -> DataFrame:
     """Red / orange / green risk per measure and a global decision per digester (15 min)."""
-    b = last_span(events(spark, base, "biogas"), 15)
+    b = recent_events(spark, base, "biogas", 15)
     g = b.groupBy("device_id").agg(F.avg("DigesteurTempC").alias("avg_temp_c"), F.min("pH").alias("min_ph"),
                                    F.max("H2SPpm").alias("max_h2s_ppm"), F.avg("MethanePct").alias("avg_methane_pct"))
     t, ph, h2s, ch4 = F.col("avg_temp_c"), F.col("min_ph"), F.col("max_h2s_ppm"), F.col("avg_methane_pct")
@@ -328,7 +336,7 @@ def biogas_risk(spark: SparkSession, base: str) -> DataFrame:
 
 def biogas_health(spark: SparkSession, base: str) -> DataFrame:
     """Health score and status per digester over the last 30 minutes."""
-    b = last_span(events(spark, base, "biogas"), 30)
+    b = recent_events(spark, base, "biogas", 30)
     g = b.groupBy("device_id").agg(
         F.min("pH").alias("min_ph"), F.max("H2SPpm").alias("max_h2s_ppm"), F.min("DigesteurTempC").alias("min_temp_c"),
         F.avg("DigesteurTempC").alias("avg_temp_c"), F.avg("MethanePct").alias("avg_methane_pct"),
@@ -352,9 +360,8 @@ def biogas_capacity_factor(spark: SparkSession, base: str) -> DataFrame:
     The feed carries no nominal power, so the register is built from the feed itself: a
     digester's nominal power is the largest output it reported over the whole input.
     """
-    all_b = events(spark, base, "biogas")
-    rated = all_b.groupBy("device_id").agg(F.max("PowerOutputKW").alias("nominal_power_kw"))
-    b = last_span(all_b, 60)
+    rated = delivered_events(Tables(spark, base).device_events, "biogas").groupBy("device_id").agg(F.max("PowerOutputKW").alias("nominal_power_kw"))
+    b = recent_events(spark, base, "biogas", 60)
     g = b.groupBy("device_id").agg(F.avg("PowerOutputKW").alias("avg_power_kw"),
                                    F.count(F.lit(1)).cast("bigint").alias("events")).join(rated, "device_id", "left")
     cf = F.round(F.try_divide(F.col("avg_power_kw"), F.when(F.col("nominal_power_kw") != 0, F.col("nominal_power_kw"))) * 100, 1)

@@ -56,19 +56,19 @@ def parse_hub(raw: DataFrame, hub: str) -> DataFrame:
 
 
 def validity(raw: DataFrame) -> DataFrame:
-    """Every raw row with ``valid`` and the parsed ``device_id`` / ``event_ts``, any hub."""
-    parts = []
-    for hub in HUB_SCHEMAS:
-        p = parse_hub(raw, hub)
-        parts.append(p.select("hub", "partition_id", "seq", "enqueued_at", "body", "device_id", "event_ts", "valid"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Every raw row with ``valid`` and the parsed ``device_id`` / ``event_ts``, any hub, in one pass."""
+    j = F.from_json(F.col("body"), _schema(["Timestamp", *DEVICE_FIELD.values()], []))
     known = F.col("hub").isin(*HUB_SCHEMAS.keys())
-    other = raw.filter(~known | F.col("hub").isNull()).select(
-        "hub", "partition_id", "seq", "enqueued_at", "body", F.lit(None).cast("string").alias("device_id"),
-        F.lit(None).cast("timestamp").alias("event_ts"), F.lit(False).alias("valid"))
-    return out.unionByName(other)
+    dev = F.coalesce(*[F.when(F.col("hub") == hub, F.col("_j")[field]) for hub, field in DEVICE_FIELD.items()])
+    ts = F.when(known, parse_iso_offset(F.col("_j")["Timestamp"]))
+    valid = dev.isNotNull() & (F.length(dev) > 0) & ts.isNotNull()
+    return raw.withColumn("_j", j).select("hub", "partition_id", "seq", "enqueued_at", "body", dev.alias("device_id"),
+                                          ts.alias("event_ts"), F.coalesce(valid, F.lit(False)).alias("valid"))
+
+
+def delivered_events(raw: DataFrame, hub: str) -> DataFrame:
+    """Valid events of one hub with their parsed fields, redeliveries included."""
+    return parse_hub(raw, hub).filter("valid").drop("partition_id", "seq", "enqueued_at", "valid")
 
 
 def hub_events(raw: DataFrame, hub: str) -> DataFrame:
@@ -77,12 +77,9 @@ def hub_events(raw: DataFrame, hub: str) -> DataFrame:
     Redeliveries repeat the body text exactly, so de-duplication is on the body; it runs
     before parsing, on a hash of the text, so copies meet in one task whatever the device.
     """
+    unplaced = [F.lit(None).cast(t).alias(c) for c, t in (("partition_id", "int"), ("seq", "bigint"), ("enqueued_at", "timestamp"))]
     bodies = raw.filter(F.col("hub") == hub).select("hub", "body").distinct()
-    fake = bodies.withColumn("partition_id", F.lit(None).cast("int")).withColumn("seq", F.lit(None).cast("bigint")) \
-        .withColumn("enqueued_at", F.lit(None).cast("timestamp"))
-    p = parse_hub(fake, hub).filter("valid")
-    schema = HUB_SCHEMAS[hub]
-    return p.select("device_id", "event_ts", *[f.name for f in schema.fields], "body")
+    return delivered_events(bodies.select("*", *unplaced), hub).select("device_id", "event_ts", *HUB_SCHEMAS[hub].names, "body")
 
 
 def anomaly_set(col: str = "Anomaly") -> Column:
