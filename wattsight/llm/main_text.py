@@ -7,7 +7,8 @@ and nested in one another, make up the template. What they leave open are the sl
 the slots is returned, but for slots inside menus, headers, footers and the like.
 
 The counts of a token over all pages are held as one number, a sum of hashes, so that classes are
-found by grouping. No page is moved for it.
+found by grouping. Pages with the same text, such as mirrors and print views, count as one page, or
+else an article with many addresses would pass for a part of the template.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsight.llm.tables import join_lookup, limit_batches, store
@@ -28,6 +29,8 @@ from wattsight.sources.tables import read_table
 
 LEAST_PAGES = 10
 LEAST_TOKENS = 3
+PRIME = 2 ** 61 - 1
+NOT_CONTENT = r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>|[\d\s]+"
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*)([^>]*)>|[^<]+|<", re.S | re.I)
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -86,32 +89,54 @@ def token_hash(place: str, text: str) -> int:
     return (xxhash.xxh64_intdigest(f"{place}\n{text}") - 2 ** 63) // 2 * 2 + bool(text)
 
 
-def host_of(url: str | None) -> str:
-    found = re.match(r"\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#\s]*)", url or "", re.I)
-    return found[1].rpartition("@")[2].lower() if found else ""
+def page_host() -> Column:
+    """The host in ``url`` in lower case; empty if there is none."""
+    return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"(?i)^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#\s@]*@)?([^/?#\s]*)", 1))
+
+
+def page_copies(pages: DataFrame) -> DataFrame:
+    """Pages that don't count as one page each: ``host``, ``exact`` (hash of the page) and ``copies``.
+
+    Of the pages of a host that differ in markup, figures and white space only, one counts. It has the number of
+    its exact ``copies``; the others have 0, as have pages without text.
+    """
+    content = F.xxhash64(F.regexp_replace("html", NOT_CONTENT, ""))
+    hashes = pages.where("html is not null").select("host", content.alias("content"), F.xxhash64("html").alias("exact"))
+    hashes = store(hashes.groupBy("host", "content", "exact").agg(F.count("*").alias("copies")), "page-hashes")
+    chosen = hashes.groupBy("host", "content").agg(F.min("exact").alias("chosen"), F.count("*").alias("variants"), F.max("copies").alias("most"))
+    empty = F.col("content") == F.xxhash64(F.lit(""))
+    chosen = chosen.where((F.col("variants") > 1) | (F.col("most") > 1) | empty)
+    counts = F.when((F.col("exact") == F.col("chosen")) & ~empty, F.col("copies")).otherwise(0)
+    return hashes.join(chosen, ["host", "content"]).select("host", "exact", counts.alias("copies"))
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """Tokens of the template of each host: ``host`` and ``template``, an array of hashes.
 
-    Hosts with fewer than ``LEAST_PAGES`` pages have none, as there any text may repeat by chance.
+    Hosts with fewer than ``LEAST_PAGES`` different pages have none, as there any text may repeat by chance.
     """
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             tokens: dict[tuple[str, int], list[int]] = {}
-            for page_id, url, page in zip(frame["page_id"], frame["url"], frame["html"]):
-                host, uses = host_of(url), Counter(token_hash(place, text) for place, text, _ in blocks(page or ""))
+            for host, exact, copies, page in zip(frame["host"], frame["exact"], frame["copies"], frame["html"]):
+                # Exact copies count by equal parts, which add up to 1 modulo PRIME.
+                part = pow(int(copies), -1, PRIME)
+                uses = Counter(token_hash(place, text) for place, text, _ in blocks(page))
                 for token, times in [(0, 1), *uses.items()]:
                     seen = tokens.setdefault((host, token), [0, 0])
-                    seen[0] += 1
-                    seen[1] += xxhash.xxh64_intdigest(f"{page_id} {times}") >> 16
+                    seen[0] += part
+                    seen[1] += (xxhash.xxh64_intdigest(f"{exact} {times}") >> 16) * part
             yield pd.DataFrame({"host": [h for h, _ in tokens], "token": [t for _, t in tokens],
-                                "pages": [n for n, _ in tokens.values()], "counts": [c % 2 ** 62 for _, c in tokens.values()]})
+                                "pages": [n % PRIME for n, _ in tokens.values()], "counts": [c % PRIME for _, c in tokens.values()]})
 
     schema = "host string, token long, pages long, counts long"
-    tokens = pages.select("page_id", "url", "html").mapInPandas(counted, schema)
-    tokens = tokens.groupBy("host", "token").agg(F.sum("pages").alias("pages"), (F.sum(F.col("counts").cast("decimal(38,0)")) % 2 ** 62).alias("counts"))
+    pages = pages.where("html is not null").select(page_host().alias("host"), F.xxhash64("html").alias("exact"), "html")
+    pages = join_lookup(pages, store(page_copies(pages), "page-copies"), ["host", "exact"], "left")
+    pages = pages.withColumn("copies", F.coalesce("copies", F.lit(1))).where("copies > 0")
+    tokens = pages.select("host", "exact", "copies", "html").mapInPandas(counted, schema)
+    tokens = tokens.groupBy("host", "token").agg(*[
+        (F.sum(F.col(c).cast("decimal(20,0)")) % PRIME).cast("long").alias(c) for c in ("pages", "counts")])
     tokens = store(tokens.where(F.col("pages") >= LEAST_PAGES), "page-tokens")
     sizes = tokens.where("token = 0").select("host", F.col("pages").alias("of"))
     frequent = join_lookup(tokens, store(sizes, "host-sizes"), ["host"]).where("pages = of")
@@ -144,8 +169,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     A null or empty page has an empty text. Pages without a host are taken together.
     """
     limit_batches(pages.sparkSession)
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"(?i)^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#\s@]*@)?([^/?#\s]*)", 1))
-    rows = join_lookup(pages.select("page_id", "url", "html", host.alias("host")), store(host_templates(pages), "templates"), ["host"], "left")
+    rows = join_lookup(pages.select("page_id", "url", "html", page_host().alias("host")), store(host_templates(pages), "templates"), ["host"], "left")
 
     @F.pandas_udf("string")
     def extracted(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
