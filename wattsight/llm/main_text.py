@@ -35,22 +35,29 @@ NOT_CONTENT = r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>|[\d\s]+"
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*)([^>]*)>|[^<]+|<", re.S | re.I)
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-OUTSIDE = set("head title nav header footer aside form button select menu dialog".split())
+OUTSIDE = set("head title nav header footer aside button select menu dialog".split())
+NEVER_NAMED = set("html body article main h1 h2 h3 h4 h5 h6".split())
 OUTSIDE_NAMES = re.compile(
-    r"\b(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|header|menu|nav|navbar|navigation"
-    r"|newsletter|notice|popup|promo|related|replies|respond|share|sidebar|social|sponsored|subscribe|toolbar|widget)\b", re.I)
+    r"(?!(?:page|main|post|article|entry)[_-]?header)"
+    r"(?:(?:site|page|main|top|bottom|left|right|primary|secondary|user|post|article|entry|social|global|cookie)[_-]?)?"
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|header|menu|nav|navbar|navigation"
+    r"|newsletter|notice|popup|promo|related|replies|respond|share|sidebar|social|sponsored|subscribe|toolbar|widget)"
+    r"(?:[_-]?(?:area|bar|block|box|buttons?|container|form|icons?|inner|items?|links|list|menu|notice|posts|section|widget|wrap|wrapper|\d+))?", re.I)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
-    """Place, text and whether it may be main text, for every tag (text empty) and block of text in order.
+def blocks(page: str) -> Iterator[tuple[str, str, tuple[int, ...] | None]]:
+    """Place, text and doubtful elements around it, for every tag (text empty) and block of text in order.
 
     A place is the chain of open block elements. Elements left open are closed by the next that cannot stand in them.
+    Doubtful are forms and elements with a name such as "sidebar"; they are numbered. Inside elements that never
+    hold main text there is None in place of the numbers.
     """
-    open_tags: list[tuple[str, str, bool]] = [("", "", True)]
+    open_tags: list[tuple[str, str, tuple[int, ...] | None]] = [("", "", ())]
+    doubtful = 0
     held: list[str] = []
 
-    def flushed() -> Iterator[tuple[str, str, bool]]:
+    def flushed() -> Iterator[tuple[str, str, tuple[int, ...] | None]]:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
@@ -74,13 +81,19 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
             if open_tags[-1][0] == "p" or name == "li" == open_tags[-1][0]:
                 open_tags.pop()
             above = open_tags[-1]
-            named = " ".join(re.sub(r"[_-]", " ", a.strip("\"'")) for a in ATTRIBUTE.findall(token[4] or ""))
             inner = above[0] in ("article", "main") or "/article" in above[1] or "/main" in above[1]
-            outside = name in OUTSIDE and not (name == "header" and inner) or bool(named and name not in ("html", "body", "article", "main") and OUTSIDE_NAMES.search(named))
+            around = above[2]
+            if name in OUTSIDE and not (name == "header" and inner):
+                around = None
+            elif around is not None and name not in NEVER_NAMED:
+                names = " ".join(a.strip("\"'") for a in ATTRIBUTE.findall(token[4] or "")).split()
+                if name == "form" or any(OUTSIDE_NAMES.fullmatch(n) for n in names):
+                    doubtful += 1
+                    around = (*around, doubtful)
             place = f"{above[1]}/{name}"
             yield place, "", above[2]
             if name != "hr":
-                open_tags.append((name, place, above[2] and not outside))
+                open_tags.append((name, place, around))
     yield from flushed()
 
 
@@ -147,20 +160,42 @@ def host_templates(pages: DataFrame) -> DataFrame:
     return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
 
 
+def main_slots(slots: list[tuple[str, str, tuple[int, ...] | None]]) -> list[str]:
+    """Those texts of the open ``slots`` that are main text; tags are among the slots with an empty text.
+
+    A doubtful element is left out, unless the page's article or most of the text is in it. If the page has a main
+    element, or articles that hold most of the text, only what is in them is main text.
+    """
+    slots = [(f"{place}/", text, around) for place, text, around in slots if around is not None]
+    in_article = [("/article/" in place or "/main/" in place) for place, _, _ in slots]
+    if not any(inside and not around for inside, (_, _, around) in zip(in_article, slots)):
+        sizes, holds_article = Counter(), set()
+        for inside, (_, text, around) in zip(in_article, slots):
+            sizes.update(dict.fromkeys(around or (0,), len(text)))
+            holds_article.update(around if inside else ())
+        half = sum(len(text) for _, text, _ in slots) / 2
+        kept = {i for i, size in sizes.items() if size > (min(half, sizes[0]) if i in holds_article else half)}
+        slots = [s for s in slots if kept.issuperset(s[2])]
+    else:
+        slots = [s for s in slots if not s[2]]
+    for element, least in (("/main/", 0), ("/article/", sum(len(text) for _, text, _ in slots) / 2)):
+        inside = [text for place, text, _ in slots if element in place]
+        if sum(map(len, inside)) > least:
+            return [text for text in inside if text]
+    return [text for _, text, _ in slots if text]
+
+
 def slot_text(page: str, template: set[int]) -> str:
     """Text in the slots that ``template`` leaves open in ``page``, a blank line between blocks."""
-    found = list(blocks(page))
-    if any(place.endswith(("/article", "/main")) and not text and may for place, text, may in found):
-        found = [b for b in found if re.search(r"/(?:article|main)(?:/|$)", b[0])]
     fixed = {""}  # places whose elements all belong to the template, from the root down
-    kept = []
-    for place, text, may in found:
+    slots = []
+    for place, text, around in blocks(page):
         known = token_hash(place, text) in template
         if not text and known:
             fixed.add(place)
-        elif text and may and not (known and place in fixed):
-            kept.append(text)
-    return "\n\n".join(kept)
+        if not (text and known and place in fixed):
+            slots.append((place, text, around))
+    return "\n\n".join(main_slots(slots))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
