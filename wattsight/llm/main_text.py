@@ -2,9 +2,10 @@
 
 Pages of one host come from one template. A token of the template, a tag or a text at a certain
 place, occurs equally often as its neighbours on every page, whatever the article says. Tokens that
-share their counts over all pages of a host form a class; classes that are large and frequent,
-and nested in one another, make up the template. What they leave open are the slots. The text in
-the slots is returned, but for slots inside menus, headers, footers and the like.
+share their counts over all pages of a host form a class; classes that are large and frequent make
+up the template. On each page, those take part that keep their order and nest in one another. What
+they leave open are the slots. The text in the slots is returned, but for slots inside menus,
+headers, footers and the like.
 
 The counts of a token over all pages are held as one number, a sum of hashes, so that classes are
 found by grouping. Pages with the same text, such as mirrors and print views, count as one page, or
@@ -15,10 +16,11 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
+from itertools import zip_longest
 
-import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +31,7 @@ from wattsight.sources.tables import read_table
 
 LEAST_PAGES = 10
 LEAST_TOKENS = 3
+LEAST_SHARE = 0.25
 PRIME = 2 ** 61 - 1
 NOT_CONTENT = r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>|[\d\s]+"
 
@@ -124,9 +127,11 @@ def page_copies(pages: DataFrame) -> DataFrame:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Tokens of the template of each host: ``host`` and ``template``, an array of hashes.
+    """Template of each host: ``host`` and ``template``, an array of classes, which are arrays of hashes.
 
-    Hosts with fewer than ``LEAST_PAGES`` different pages have none, as there any text may repeat by chance.
+    A class is on ``LEAST_SHARE`` of the different pages of its host at least, so that a host can have several
+    layouts and odd pages. The most frequent comes first. Hosts with fewer than ``LEAST_PAGES`` different pages
+    have no template, as there any text may repeat by chance.
     """
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -152,12 +157,42 @@ def host_templates(pages: DataFrame) -> DataFrame:
         (F.sum(F.col(c).cast("decimal(20,0)")) % PRIME).cast("long").alias(c) for c in ("pages", "counts")])
     tokens = store(tokens.where(F.col("pages") >= LEAST_PAGES), "page-tokens")
     sizes = tokens.where("token = 0").select("host", F.col("pages").alias("of"))
-    frequent = join_lookup(tokens, store(sizes, "host-sizes"), ["host"]).where("pages = of")
-    classes = frequent.groupBy("host", "counts").agg(F.collect_list("token").alias("tokens"))
-    # Elements on every page hold the template together; texts belong to it in a large class only.
+    frequent = join_lookup(tokens.where("token != 0"), store(sizes, "host-sizes"), ["host"]).where(F.col("pages") >= LEAST_SHARE * F.col("of"))
+    classes = frequent.groupBy("host", "pages", "counts").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    # Frequent elements hold the template together; texts belong to it in a large class only.
     tags = F.filter("tokens", lambda t: t.bitwiseAND(F.lit(1)) == 0)
-    classes = classes.withColumn("tokens", F.when(F.size("tokens") >= LEAST_TOKENS, F.col("tokens")).otherwise(tags))
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+    classes = classes.withColumn("tokens", F.when(F.size("tokens") >= LEAST_TOKENS, F.col("tokens")).otherwise(tags)).where(F.size("tokens") > 0)
+    ranked = F.sort_array(F.collect_list(F.struct("pages", F.size("tokens").alias("size"), "tokens")), asc=False)
+    return classes.groupBy("host").agg(ranked["tokens"].alias("template"))
+
+
+def nested_tokens(tokens: list[int], template: list[list[int]]) -> set[int]:
+    """Tokens of ``template`` that hold on a page with these ``tokens``.
+
+    The texts of a class hold if its tokens come in the same order each time, and if the class lies between two
+    neighbours of every class before it or the other way round. Elements always hold.
+    """
+    number = {token: i for i, members in enumerate(template) if len(members) >= LEAST_TOKENS for token in members}
+    found: dict[int, list[int]] = {}
+    for at, token in enumerate(tokens):
+        if token in number:
+            found.setdefault(number[token], []).append(at)
+    known = {token for members in template for token in members if token % 2 == 0}
+    nested: list[tuple[list[int], list[tuple[int, int]]]] = []
+    for i, places in sorted(found.items()):
+        size, order = len(template[i]), [tokens[at] for at in places]
+        spans = list(zip(places[::size], places[size - 1::size]))
+        if len(places) % size or len(set(order[:size])) < size or order[size:] != order[:-size]:
+            continue
+        if all(between(spans, others) or between(other_spans, places) for others, other_spans in nested):
+            nested.append((places, spans))
+            known.update(template[i])
+    return known
+
+
+def between(spans: list[tuple[int, int]], places: list[int]) -> bool:
+    """Whether none of the ascending ``places`` lies in one of the ``spans``."""
+    return all(bisect(places, first) == bisect(places, last) for first, last in spans)
 
 
 def main_slots(slots: list[tuple[str, str, tuple[int, ...] | None]]) -> list[str]:
@@ -185,16 +220,19 @@ def main_slots(slots: list[tuple[str, str, tuple[int, ...] | None]]) -> list[str
     return [text for _, text, _ in slots if text]
 
 
-def slot_text(page: str, template: set[int]) -> str:
+def slot_text(page: str, template: list[list[int]]) -> str:
     """Text in the slots that ``template`` leaves open in ``page``, a blank line between blocks."""
+    found = list(blocks(page))
+    tokens = [token_hash(place, text) for place, text, _ in found] if template else []
+    known = nested_tokens(tokens, template)
     fixed = {""}  # places whose elements all belong to the template, from the root down
     slots = []
-    for place, text, around in blocks(page):
-        known = token_hash(place, text) in template
-        if not text and known:
+    for token, slot in zip_longest(tokens, found):
+        place, text, _ = slot
+        if not text and token in known:
             fixed.add(place)
-        if not (text and known and place in fixed):
-            slots.append((place, text, around))
+        if not (text and token in known and place in fixed):
+            slots.append(slot)
     return "\n\n".join(main_slots(slots))
 
 
@@ -209,7 +247,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     @F.pandas_udf("string")
     def extracted(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for html_pages, templates in batches:
-            yield pd.Series([slot_text(page or "", set() if template is None else set(np.asarray(template).tolist()))
+            yield pd.Series([slot_text(page or "", [] if template is None else [members.tolist() for members in template])
                              for page, template in zip(html_pages, templates)], dtype=object)
 
     return rows.select("page_id", "url", extracted("html", "template").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
