@@ -25,7 +25,10 @@ CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
-SECRET = r"(?<=password=)[^\s\"']{4,128}+|(?<=token = \")[^\s\"]{8,256}+"
+ASSIGNED = r"""["']?[ \t]{0,4}[=:][ \t]{0,4}"""
+SECRET = (  # the first look back is a quick one
+    rf"""(?<=[=: \t])(?:(?<=(?i:password){ASSIGNED})[^\s"']{{4,128}}+|(?<=(?i:token){ASSIGNED})(?=[^\s"']{{0,255}}\d)[^\s"']{{8,256}}+)"""
+    rf"""|(?<=["'])(?:(?<=(?i:password){ASSIGNED}["'])[^"'\r\n]{{4,128}}+|(?<=(?i:token){ASSIGNED}["'])[^\s"']{{8,256}}+)""")
 PERSONAL = "|".join((EMAIL, SECRET, PHONE, DATE, SOCIAL, IPV4, CARD, ACCESS_KEY))
 
 FIRST_DAY, DAYS = "1700-01-01", (189, 773)  # a calendar cycle of 400 years has 189 * 773 days
@@ -130,7 +133,7 @@ def with_pseudonyms(docs: DataFrame, key: str = KEY) -> DataFrame:
     rest, found = F.split(text, PERSONAL, -1), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
     renamed = F.transform(found, lambda v: pseudonym(v, key))
     joined = F.array_join(F.flatten(F.zip_with(rest, renamed, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    return docs.withColumn("text", F.when(text.rlike("[0-9@=]") & text.rlike(PERSONAL), joined).otherwise(text))
+    return docs.withColumn("text", F.when(text.rlike("[0-9@=:]") & text.rlike(PERSONAL), joined).otherwise(text))
 
 
 def document_pseudonyms(spark: SparkSession, base: str) -> DataFrame:
