@@ -5,7 +5,8 @@ is the smallest distance. A table hashes a vector to the cell in which its proje
 random Gaussian directions fall. The difference of two projections is normal with the distance of
 the vectors as deviation, so for each query the chance that a neighbour lies in a cell can be
 worked out. A query visits cells in order of that chance until the chances add up to the wanted
-recall. The distance to expect comes from a fixed sample, which can only overstate it.
+recall. The distance to expect comes from a fixed sample, which can only overstate it. A query that
+finds fewer rows than wanted is then compared with all.
 
 Cells are cut into blocks of rows and of queries; one task compares one block with another, so no
 cell has to fit a task. Equal vectors are compared once.
@@ -112,6 +113,42 @@ def best_pairs(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -
     return query[kept], row[kept], score[kept]
 
 
+def best_rows(query_cells: DataFrame, row_cells: DataFrame, classes: DataFrame, k: int) -> DataFrame:
+    """The ``k + 1`` best rows (``hits``) for each ``query`` among those that share a cell with it.
+
+    Both sides have ``id``, ``vector`` and ``cell``; ``classes`` tells the ids of equal vectors.
+    """
+    counts = row_cells.groupBy("cell").count()
+    query_counts = query_cells.groupBy("cell").count().withColumnRenamed("count", "queries")
+    blocks = store(counts.join(query_counts, "cell").select(
+        "cell", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("row_blocks"),
+        F.ceil(F.col("queries") / BLOCK_QUERIES).cast("int").alias("query_blocks")), "cell-blocks")
+
+    def block(df: DataFrame, own: str, other: str) -> DataFrame:
+        """Deal the rows of a cell to its blocks, once for each block of the other side."""
+        mine = F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int").alias(f"{own}_block")
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
+        return df.join(blocks, "cell").select("cell", mine, every, "id", "vector")
+
+    def compared(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if not len(left) or not len(right):
+            return pd.DataFrame({"query": [], "id": [], "score": []})
+        ids = right["id"].to_numpy()
+        query, row, score = best_pairs(matrix(left["vector"]), matrix(right["vector"]), ids, k + 1)
+        return pd.DataFrame({"query": left["id"].to_numpy()[query], "id": ids[row], "score": score})
+
+    keys = ["cell", "row_block", "query_block"]
+    found = (
+        block(query_cells, "query", "row").groupBy(*keys).cogroup(block(row_cells, "row", "query").groupBy(*keys))
+        .applyInPandas(compared, "query long, id long, score double")
+    )
+    best = F.slice(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("far"), "id"))), 1, k + 1)
+    merged = found.groupBy("query").agg(best.alias("best")).select("query", F.explode("best").alias("hit"))
+    merged = merged.join(classes.select(F.col("id").alias("_id"), "ids"), F.col("hit.id") == F.col("_id"))
+    merged = merged.select("query", F.explode(F.transform("ids", lambda i: F.struct(F.col("hit.far").alias("far"), i.alias("id")))).alias("hit"))
+    return merged.groupBy("query").agg(F.slice(F.array_sort(F.collect_list("hit")), 1, k + 1).alias("hits"))
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = TABLES, directions: int = DIRECTIONS,
             width: float = WIDTH, mass: float = PROBE_MASS) -> DataFrame:
     """The ``k`` rows with the largest inner product for each query among ``vectors`` (``vec_id``, ``embedding``).
@@ -166,37 +203,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = TAB
                     query, cells = hashing.probes(table, points, radius, mass)
                     yield part.iloc[query].assign(cell=cell_key(table, cells))
 
-    row_cells = classes.select("id", "vector").mapInPandas(placed, "id long, vector array<double>, cell long")
-    counts = row_cells.groupBy("cell").count()
-    query_cells = classes.where("is_query").select("id", "vector").mapInPandas(probing, "id long, vector array<double>, cell long")
-    query_counts = query_cells.groupBy("cell").count().withColumnRenamed("count", "queries")
-    blocks = store(counts.join(query_counts, "cell").select(
-        "cell", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("row_blocks"),
-        F.ceil(F.col("queries") / BLOCK_QUERIES).cast("int").alias("query_blocks")), "cell-blocks")
+    cells = "id long, vector array<double>, cell long"
+    row_cells = classes.select("id", "vector").mapInPandas(placed, cells)
+    query_cells = classes.where("is_query").select("id", "vector").mapInPandas(probing, cells)
+    answers = store(best_rows(query_cells, row_cells, classes, k), "neighbour-rows")
 
-    def block(df: DataFrame, own: str, other: str) -> DataFrame:
-        """Deal the rows of a cell to its blocks, once for each block of the other side."""
-        mine = F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int").alias(f"{own}_block")
-        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
-        return df.join(blocks, "cell").select("cell", mine, every, "id", "vector")
-
-    def compared(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if not len(left) or not len(right):
-            return pd.DataFrame({"query": [], "id": [], "score": []})
-        ids = right["id"].to_numpy()
-        query, row, score = best_pairs(matrix(left["vector"]), matrix(right["vector"]), ids, k + 1)
-        return pd.DataFrame({"query": left["id"].to_numpy()[query], "id": ids[row], "score": score})
-
-    keys = ["cell", "row_block", "query_block"]
-    found = (
-        block(query_cells, "query", "row").groupBy(*keys).cogroup(block(row_cells, "row", "query").groupBy(*keys))
-        .applyInPandas(compared, "query long, id long, score double")
-    )
-    best = F.slice(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("far"), "id"))), 1, k + 1)
-    merged = found.groupBy("query").agg(best.alias("best")).select("query", F.explode("best").alias("hit"))
-    merged = merged.join(classes.select(F.col("id").alias("_id"), "ids"), F.col("hit.id") == F.col("_id"))
-    merged = merged.select("query", F.explode(F.transform("ids", lambda i: F.struct(F.col("hit.far").alias("far"), i.alias("id")))).alias("hit"))
-    answers = merged.groupBy("query").agg(F.slice(F.array_sort(F.collect_list("hit")), 1, k + 1).alias("hits"))
+    least = min(k + 1, classes.agg(F.sum(F.size("ids"))).first()[0] or 0)
+    full = answers.where(F.size("hits") >= least)
+    short = store(classes.where("is_query").join(full.select(F.col("query").alias("id")), "id", "left_anti").select("id", "vector", F.lit(0).alias("cell")), "short-queries")
+    if not short.isEmpty():
+        answers = full.unionAll(best_rows(short, classes.select("id", "vector", F.lit(0).alias("cell")), classes, k))
     answers = answers.join(classes.where("is_query").select(F.col("id").alias("query"), "same"), "query").select("same", "hits")
     others = F.slice(F.filter("hits", lambda h: h["id"] != F.col("query_id")), 1, k)
     return (
