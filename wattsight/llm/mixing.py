@@ -1,6 +1,6 @@
 """Mixing text sources to target weights.
 
-Every document gets a random key from a hash of its id. A source is cut along the order of
+Every document gets a random key from a hash of its id and text. A source is cut along the order of
 its keys where the running sum of its words reaches the words it should give; a source that
 should give more than it has is repeated whole first. Running sums are taken in two steps, so
 that no source has to fit one task: words are summed per key range, the ranges are added up,
@@ -28,9 +28,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def document_key(doc_id: Column, seed: int = SEED) -> Column:
-    """Random order key of a document, the same on every run."""
-    return F.xxhash64(F.lit(seed), doc_id)
+def document_key(doc_id: Column, text: Column, seed: int = SEED) -> Column:
+    """Random order key of a document, the same on every run.
+
+    The text tells documents apart that have no id or share one.
+    """
+    return F.xxhash64(F.lit(seed), doc_id, text)
 
 
 def cyclic_weights(sources: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
@@ -108,17 +111,17 @@ def with_mixing(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs:
     which rounds the one partial copy at a source's cut).
 
     A null text has size 0, and documents of size 0 follow their key like any other. A null
-    source is a source of its own. Rows with the same id share one key and are cut alike.
+    source is a source of its own. Rows with the same id and text share one key and are cut alike.
     """
     docs = docs.select(*[F.col(c) for c in (columns or docs.columns)],
                        *[F.col(c).alias(f"_mix_{c}") for c in ("doc_id", "source", "text")])
     keyed = docs.select(F.col("_mix_source").alias("source"), word_count(F.col("_mix_text")).alias("size"),
-                        document_key(F.col("_mix_doc_id")).alias("key"))
+                        document_key(F.col("_mix_doc_id"), F.col("_mix_text")).alias("key"))
     cuts = source_cuts(store(keyed, "document-sizes"), weights, max_epochs)
     cuts = cuts.select(F.col("source").alias("_mix_source"), "source_size", "target", "epochs", "cut_key", "cut_share")
     rows = docs.drop("size", "source_size", "target", "taken", "copies", "epochs", "cut_key", "cut_share")
     rows = join_lookup(rows.withColumn("size", word_count(F.col("_mix_text"))), cuts, ["_mix_source"])
-    key = document_key(F.col("_mix_doc_id"))
+    key = document_key(F.col("_mix_doc_id"), F.col("_mix_text"))
     share = F.when(key < F.col("cut_key"), 1.0).when(key == F.col("cut_key"), F.col("cut_share")).otherwise(0.0)
     return (
         rows.withColumn("taken", F.col("epochs") * F.col("size") + F.round(share * F.col("size")).cast("long"))
