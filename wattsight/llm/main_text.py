@@ -33,7 +33,7 @@ LEAST_PAGES = 10
 LEAST_TOKENS = 3
 LEAST_SHARE = 0.25
 PRIME = 2 ** 61 - 1
-NOT_CONTENT = r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>|[\d\s]+"
+NOT_CONTENT = r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>|[0-9]+"
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*)([^>]*)>|[^<]+|<", re.S | re.I)
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -113,7 +113,7 @@ def page_host() -> Column:
 def page_copies(pages: DataFrame) -> DataFrame:
     """Pages that don't count as one page each: ``host``, ``exact`` (hash of the page) and ``copies``.
 
-    Of the pages of a host that differ in markup, figures and white space only, one counts. It has the number of
+    Of the pages of a host that differ in markup and figures only, one counts. It has the number of
     its exact ``copies``; the others have 0, as have pages without text.
     """
     content = F.xxhash64(F.regexp_replace("html", NOT_CONTENT, ""))
