@@ -236,7 +236,8 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, bands: int = B
     """Classes of documents (``doc_id``, ``text``) with the same or similar texts.
 
     Returns one row per text that is in a class of two or more documents: ``text_key``, as ``text_key``
-    gives it, and ``class_id``, the smallest id in the class. Documents are in one class if a chain of
+    gives it, ``class_id``, the smallest id in the class, and ``first_text``, the ``a`` of the key of the text with
+    that id. The latter tells classes apart even where different texts share an id. Documents are in one class if a chain of
     similar texts connects them. Null texts and texts without words are in no class.
     """
     spark = docs.sparkSession
@@ -250,17 +251,18 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, bands: int = B
             found = (shingles(t, rarity.value) for t in texts)
             yield pd.Series([sampler.bands(*f, rows) if len(f[0]) else [] for f in found])
 
-    # Equal texts are one node from here on, named by their smallest id.
+    # Equal texts are one node from here on, named by a hash, as different texts can have the same id.
     signed = docs.select("id", "text_key", banded("text").alias("bands"))
-    nodes = store(signed.groupBy("text_key").agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "signatures")
+    nodes = store(signed.groupBy("text_key").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+                  .withColumn("node", F.col("text_key.a")), "signatures")
     members = nodes.select("node", F.posexplode("bands").alias("band", "hash")).select("node", F.xxhash64("band", "hash").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = store(members.join(sizes, "bucket"), "band-members")
 
     degrees = members.groupBy("node").agg(F.sum("size").alias("degree"))
-    candidates = store(degrees.join(nodes.select("node", "text_key"), "node"), "candidates")
-    texts = join_lookup(docs.select("id", "text_key", "text"), candidates.select("text_key", "node"), ["text_key"])
-    texts = store(texts.where("id = node").select("node", "text").dropDuplicates(["node"]), "candidate-texts")
+    candidates = store(degrees.join(nodes.select("node", "text_key", "first_id"), "node"), "candidates")
+    texts = join_lookup(docs.select("id", "text_key", "text"), candidates.select("text_key", "node", "first_id"), ["text_key"])
+    texts = store(texts.where("id = first_id").select("node", "text").dropDuplicates(["node"]), "candidate-texts")
 
     best = F.max_by("node", F.struct("degree", "node")).alias("b")
     leaders = members.join(candidates.select("node", "degree"), "node").groupBy("bucket").agg(best)
@@ -269,8 +271,11 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, bands: int = B
     labels = connected_components(links)
     links = store(links.unionAll(links_outside(members, labels, texts, rarity, least)), "similar")
     labels = connected_components(links)
-    classes = nodes.join(labels, "node", "left").withColumn("class_id", F.coalesce("component", "node"))
-    return store(classes.where("component is not null or copies > 1").select("text_key", "class_id"), "duplicate-classes")
+    classes = nodes.join(labels, "node", "left").where("component is not null or copies > 1")
+    classes = store(classes.select("text_key", "first_id", "node", F.coalesce("component", "node").alias("component")), "class-texts")
+    firsts = classes.groupBy("component").agg(F.min(F.struct("first_id", "node")).alias("first"))
+    classes = join_lookup(classes.select("text_key", "component"), store(firsts, "class-firsts"), ["component"])
+    return store(classes.select("text_key", F.col("first.first_id").alias("class_id"), F.col("first.node").alias("first_text")), "duplicate-classes")
 
 
 def text_key(text: Column) -> Column:
@@ -287,11 +292,10 @@ def with_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class of duplicates, that with the smallest id."""
-    names = docs.columns
-    marked = with_class(docs.select("doc_id", "text", F.struct(*names).alias("_doc")), duplicate_classes(docs))
-    alone = marked.where("class_id is null")
-    first = marked.where(number(F.col("doc_id"), F.col("text")) == F.col("class_id")).dropDuplicates(["class_id"])
-    return alone.unionAll(first).select("_doc.*")
+    keyed = docs.select(number(F.col("doc_id"), F.col("text")).alias("id"), text_key(F.col("text")).alias("text_key"), F.struct(*docs.columns).alias("_doc"))
+    marked = join_lookup(keyed.withColumn("own", F.col("text_key.a")), duplicate_classes(docs), ["text_key"], "left")
+    first = marked.where("id = class_id and own = first_text").dropDuplicates(["first_text"])
+    return marked.where("class_id is null").unionAll(first).select("_doc.*")
 
 
 def document_classes(spark: SparkSession, base: str) -> DataFrame:
