@@ -29,12 +29,12 @@ SCALE = 2_000_000
 NO_LANGUAGE = "und"
 
 # Words whose runs are counted together before they are shuffled.
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 1_500_000
 # Text in bytes whose fingerprints one task adds up at once.
 GROUP_BYTES = 1 << 23
 # Bits that mark frequent fingerprints: 8 MB.
 FILTER_BITS = 26
-SEGMENT_BYTES = 1 << 22
+SEGMENT_BYTES = 1 << 19
 # Phrases that a task counts before it hands them on.
 HELD_PHRASES = 400_000
 
@@ -104,8 +104,8 @@ def read_runs(batch: pa.RecordBatch, names: dict[str, int]) -> Iterator[Runs]:
 
 
 def added_up(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different fingerprints in order, and how often each occurs."""
-    prints = np.sort(prints)
+    """Different fingerprints in order, and how often each occurs; ``prints`` is sorted in place."""
+    prints.sort()
     new = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]])) if len(prints) else np.zeros(0, np.int64)
     return prints[new], np.diff(np.append(new, len(prints)))
 
@@ -121,34 +121,39 @@ def frequent_bits(texts: DataFrame, longest: int, least: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: dict[str, int] = {}
-        block: list[np.ndarray] = []
+        block: list[list[np.ndarray]] = [[] for _ in range(longest)]
         words = 0
 
         def counted() -> Iterator[pa.RecordBatch]:
-            prints, counts = added_up(np.concatenate(block))
-            ranges = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits)
-            at = np.append(np.searchsorted(prints, ranges), len(prints)).astype(np.int32)
-            full = np.flatnonzero(at[1:] > at[:-1])
-            for i in np.array_split(full, max(1, len(prints) >> 19)):
-                if len(i):
-                    lists = np.append(at[i], at[i[-1] + 1]) - at[i[0]]
-                    part = slice(at[i[0]], at[i[-1] + 1])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(i.astype(np.int64)), pa.ListArray.from_arrays(lists, prints[part].view(np.int64)),
-                         # Beyond the least count the exact one doesn't matter.
-                         pa.ListArray.from_arrays(lists, np.minimum(counts[part], least).astype(np.int32))], ["range", "prints", "counts"])
+            # One size after the other, so that little is held twice.
+            for collected in block:
+                joined = np.concatenate(collected) if collected else np.zeros(0, np.uint64)
+                collected.clear()
+                prints, counts = added_up(joined)
+                # Beyond the least count the exact one doesn't matter.
+                counts = np.minimum(counts, least).astype(np.int32)
+                ranges = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits)
+                at = np.append(np.searchsorted(prints, ranges), len(prints)).astype(np.int32)
+                full = np.flatnonzero(at[1:] > at[:-1])
+                for i in np.array_split(full, max(1, len(prints) >> 18)):
+                    if len(i):
+                        lists = np.append(at[i], at[i[-1] + 1]) - at[i[0]]
+                        part = slice(at[i[0]], at[i[-1] + 1])
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(i.astype(np.int64)), pa.ListArray.from_arrays(lists, prints[part].view(np.int64)),
+                             pa.ListArray.from_arrays(lists, counts[part])], ["range", "prints", "counts"])
 
         for batch in batches:
             for runs in read_runs(batch, names):
                 # Numbers of languages differ between tasks, their hashes don't.
                 runs.languages = language_hashes(names)[runs.languages]
-                block += [runs.fingerprints(n)[1] for n in range(1, longest + 1)]
+                for size, collected in enumerate(block, 1):
+                    collected.append(runs.fingerprints(size)[1])
                 words += len(runs.starts)
                 if words >= BLOCK_WORDS:
                     yield from counted()
-                    block, words = [], 0
-        if block:
-            yield from counted()
+                    words = 0
+        yield from counted()
 
     def frequent(group: pa.Table) -> pa.Table:
         prints, counts = [np.concatenate([c.flatten().to_numpy() for c in group[name].chunks]) for name in ("prints", "counts")]
