@@ -32,11 +32,11 @@ NO_LANGUAGE = "und"
 BLOCK_WORDS = 1_500_000
 # Text in bytes whose fingerprints one task adds up at once.
 GROUP_BYTES = 1 << 23
-# Bits that mark frequent fingerprints: 8 MB.
-FILTER_BITS = 26
+# Bits that mark frequent fingerprints: 16 MB.
+FILTER_BITS = 27
 SEGMENT_BYTES = 1 << 19
 # Phrases that a task counts before it hands them on.
-HELD_PHRASES = 400_000
+HELD_PHRASES = 1_000_000
 
 WORD, SPACE, BREAK = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
