@@ -7,6 +7,7 @@ setting is absent *and* Spark runs in local mode (tests, a laptop) do we create
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -68,6 +69,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which job ``name`` keeps what it has read of ``source``, the same on every call.
+
+    A rerun, or a restart after a stop, finds it and goes on where the last run ended.
+    """
+    return os.path.join(shared_dir(spark), "jobs", f"{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}")
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     path = os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")

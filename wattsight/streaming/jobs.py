@@ -1,20 +1,19 @@
 """Restartable Structured Streaming jobs over the raw hub feed.
 
-Every job reads the raw events with ``readStream`` and handles each micro-batch in
-``foreachBatch``:
-
-1. parse and validate the bodies (invalid ones are quarantined by the ingestion job);
-2. keep events whose body was not seen in an *earlier* batch: the batch is anti-joined
-   with the job's ``seen`` table restricted to ``batch_id < this batch`` and to the event
-   dates of the batch (the table is partitioned by event date, so the join reads only
-   those dates);
-3. write the batch's output under ``.../batch_id=<id>`` in overwrite mode.
-
-Because every write of batch ``n`` replaces any earlier attempt of batch ``n`` and only
-looks at batches before ``n``, a replay after a crash (Spark re-runs the last uncommitted
-batch id from its checkpoint) gives the same files: nothing lost, nothing written twice.
-Aggregates are stored as mergeable partial states and merged on read (see
-:mod:`wattsight.streaming.windows`), so late events simply update their windows.
+One stream reads the feed. It parses each body once, sets invalid ones aside, drops events whose body an
+earlier batch delivered, and writes one event table per hub. The other jobs read these tables as
+streams, each with a checkpoint of its own, so the feed is parsed and stored once however many
+jobs follow it:
+
+* window statistics store mergeable partial states per batch and merge them on read (see
+  :mod:`wattsight.streaming.windows`), so late events simply update their windows;
+* drops and outages keep each device's state in Spark's state store (see
+  :mod:`wattsight.streaming.device_state`).
+
+Every write of batch ``n`` goes to ``.../batch_id=<n>`` and replaces any earlier attempt of that batch, so a
+replay after a crash (Spark re-runs the last uncommitted batch id from its checkpoint) loses nothing and
+writes nothing twice. The event tables are followed only once the feed's stream has committed them.
+All state lies in one folder per feed, found again on the next call, which then reads only new files.
 """
 
 from __future__ import annotations
@@ -26,11 +25,12 @@ from pyspark.sql import functions as F
 
 from wattsight.plans.devices import device_register_frame
 from wattsight.plans.readings import path_exists
-from wattsight.session import run_dir
+from wattsight.session import job_dir
 from wattsight.sources.sinks import publish, write_table
 from wattsight.sources.tables import read_table
 from wattsight.sources.telemetry import HUB_SCHEMAS, RAW_SCHEMA, parse_hub, validity
 from wattsight.streaming import windows as W
+from wattsight.streaming.device_state import outages_from_spans, paired_readings, silences
 
 
 def read_feed(spark: SparkSession, source_dir: str, glob: str = "device_events.parquet",
@@ -44,6 +44,20 @@ def read_feed(spark: SparkSession, source_dir: str, glob: str = "device_events.p
     return r.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
+# Events of all hubs as one table; a hub leaves the others' fields empty.
+EVENT_FIELDS = {f.name: f.dataType.simpleString() for schema in HUB_SCHEMAS.values() for f in schema.fields}
+EVENT_SCHEMA = ", ".join(["hub string", "device_id string", "event_ts timestamp", "clock timestamp",
+                          *[f"{name} {kind}" for name, kind in EVENT_FIELDS.items()]])
+
+
+def read_events(spark: SparkSession, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The hubs' event tables, as written by ``run_ingest`` under ``work``, as one stream."""
+    r = spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.parquet(os.path.join(work, "events"))
+
+
 def _write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> str:
     path = os.path.join(root, f"batch_id={batch_id}")
     w = df.write.mode("overwrite")
@@ -89,7 +103,11 @@ def _valid_rows(df: DataFrame) -> DataFrame:
 
 def run_ingest(spark: SparkSession, source_dir: str, work: str, glob: str = "device_events.parquet",
                max_files_per_trigger: int | None = None) -> None:
-    """Per-hub event tables, quarantine and per-batch counts under ``work``."""
+    """Per-hub event tables, quarantine and per-batch counts under ``work``.
+
+    ``clock`` is the latest event time of all hubs up to and with an event's batch.
+    """
+    counts = os.path.join(work, "_counts")
 
     def handle(df: DataFrame, batch_id: int) -> None:
         staged_path = _write_batch(validity(df).withColumn("ingested_at", F.current_timestamp()),
@@ -98,15 +116,19 @@ def run_ingest(spark: SparkSession, source_dir: str, work: str, glob: str = "dev
         _write_batch(staged.filter(~F.col("valid")).select("hub", "partition_id", "seq", "enqueued_at", "body", "ingested_at"),
                      os.path.join(work, "quarantine"), batch_id)
         fresh = new_events(staged.filter("valid"), batch_id, os.path.join(work, "_seen"))
+        latest = [staged.filter("valid").agg(F.max("event_ts")).first()[0]]
+        if path_exists(spark, counts):
+            latest.append(spark.read.parquet(counts).filter(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0])
+        clock = F.lit(max((t for t in latest if t), default=None)).cast("timestamp")
         for hub, events in _parse_all(fresh, HUB_SCHEMAS).items():
             cols = [f.name for f in HUB_SCHEMAS[hub].fields]
-            _write_batch(events.select("device_id", "event_ts", *cols, "partition_id", "seq", "enqueued_at",
+            _write_batch(events.select("hub", "device_id", "event_ts", clock.alias("clock"), *cols, "partition_id", "seq", "enqueued_at",
                                        F.current_timestamp().alias("ingested_at")),
                          os.path.join(work, "events", hub), batch_id)
         received = staged.groupBy("hub").agg(F.count(F.lit(1)).alias("received"), F.count_if("valid").alias("valid_rows"),
-                                             F.count_if(~F.col("valid")).alias("quarantined"))
+                                             F.max("event_ts").alias("latest"), F.count_if(~F.col("valid")).alias("quarantined"))
         kept = fresh.groupBy("hub").agg(F.count(F.lit(1)).alias("new_events"))
-        _write_batch(received.join(kept, "hub", "left").fillna({"new_events": 0}), os.path.join(work, "_counts"), batch_id)
+        _write_batch(received.join(kept, "hub", "left").fillna({"new_events": 0}), counts, batch_id)
 
     _run(read_feed(spark, source_dir, glob, max_files_per_trigger), os.path.join(work, "_checkpoint"), handle)
 
@@ -120,90 +142,118 @@ def ingest_summary(spark: SparkSession, work: str) -> DataFrame:
                     F.col("quarantined").cast("bigint"))
 
 
-# --------------------------------------------------------------------------- partial-state jobs
+# --------------------------------------------------------------------------- jobs that follow the event tables
 
-def run_partials(spark: SparkSession, source_dir: str, work: str, build, glob: str = "device_events.parquet",
-                 max_files_per_trigger: int | None = None, after=None) -> None:
-    """Generic job: new events of each batch -> ``build(events_by_hub)`` -> partials table."""
+def follow_partials(spark: SparkSession, work: str, name: str, build, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the partial states of job ``name`` up to date: ``build(events by hub)`` of each batch of new events."""
+    partials = os.path.join(work, name, "partials")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        fresh = new_events(_valid_rows(df), batch_id, os.path.join(work, "_seen"))
-        parts = build(_parse_all(fresh, HUB_SCHEMAS))
-        _write_batch(parts, os.path.join(work, "partials"), batch_id)
-        if after is not None:
-            after(batch_id)
+        _write_batch(build({hub: df.filter(F.col("hub") == hub) for hub in HUB_SCHEMAS}), partials, batch_id)
 
-    _run(read_feed(spark, source_dir, glob, max_files_per_trigger), os.path.join(work, "_checkpoint"), handle)
+    _run(read_events(spark, work, max_files_per_trigger), os.path.join(work, name, "_checkpoint"), handle)
+    return spark.read.parquet(partials).drop("batch_id")
 
 
-def read_partials(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(work, "partials")).drop("batch_id")
+def follow_wind_minutes(spark: SparkSession, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return W.wind_minute_merge(follow_partials(spark, work, "wind_minute_stats", lambda ev: W.wind_minute_partials(ev["wind"]), max_files_per_trigger))
 
 
-def _stream_job(name: str, build, merge):
-    """A job that runs the stream to the end of its input and replaces the table ``name`` with the results so far."""
-    def job(spark: SparkSession, base: str, work: str | None = None, glob: str = "device_events.parquet",
-            max_files_per_trigger: int | None = None) -> DataFrame:
-        work = work or run_dir(spark, name)
-        run_partials(spark, base, work, build, glob, max_files_per_trigger)
-        return publish(merge(read_partials(spark, work)), name)
-    job.__name__ = name
-    return job
+def follow_wind_trailing(spark: SparkSession, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return W.wind_trailing_merge(follow_partials(spark, work, "wind_trailing_status", lambda ev: W.wind_trailing_partials(ev["wind"]), max_files_per_trigger))
 
 
-wind_minute_stats = _stream_job("wind_minute_stats", lambda ev: W.wind_minute_partials(ev["wind"]), W.wind_minute_merge)
-wind_minute_stats.__doc__ = "Per turbine and one-minute tumbling window: peak temperature and vibration, mean power, events."
+def follow_alerts(spark: SparkSession, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return W.alert_merge(follow_partials(spark, work, "stream_alerts", lambda ev: W.alert_partials(ev["wind"], ev["solar"], ev["biogas"]), max_files_per_trigger))
 
-wind_trailing_status = _stream_job("wind_trailing_status", lambda ev: W.wind_trailing_partials(ev["wind"]), W.wind_trailing_merge)
-wind_trailing_status.__doc__ = "Turbine health over trailing 30-minute windows on every 5-minute boundary."
 
-stream_alerts = _stream_job("stream_alerts", lambda ev: W.alert_partials(ev["wind"], ev["solar"], ev["biogas"]), W.alert_merge)
-stream_alerts.__doc__ = "Alert rows for hot turbines, weak total solar output and acid digesters per tumbling window."
+def follow_drops(spark: SparkSession, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sudden drops so far. A reading whose predecessor changed replaces what was stored of it."""
+    found = os.path.join(work, "sudden_drops", "drops")
 
+    def handle(df: DataFrame, batch_id: int) -> None:
+        _write_batch(W.with_drop(df).filter("drop IS NOT NULL OR corrected"), found, batch_id)
+
+    readings = W.drop_readings(read_events(spark, work, max_files_per_trigger))
+    _run(paired_readings(readings), os.path.join(work, "sudden_drops", "_checkpoint"), handle)
+    latest = spark.read.parquet(found).groupBy("hub", "device_id", "at", "value").agg(
+        F.max_by(F.struct("previous_value", "drop"), "batch_id").alias("last"))
+    return latest.filter("last.drop IS NOT NULL").select(
+        "hub", "device_id", F.timestamp_micros("at").alias("event_ts"), "last.previous_value", "value", "last.drop")
 
-def live_utilization_by_age(spark: SparkSession, base: str, work: str | None = None, glob: str = "device_events.parquet",
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Live utilisation of solar and biogas devices by commissioning year; writes the window results.
+
+def follow_outages(spark: SparkSession, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Outages so far; the notices of silences and returns are in the table ``device_outages/notices``."""
+    notices = os.path.join(work, "device_outages", "notices")
+    events = read_events(spark, work, max_files_per_trigger)
+    _run(silences(events), os.path.join(work, "device_outages", "_checkpoint"), lambda df, batch_id: _write_batch(df, notices, batch_id))
+    spans = spark.read.parquet(notices).groupBy("hub", "device_id").agg(F.max_by(F.struct("firsts", "lasts"), "batch_id").alias("spans"))
+    return outages_from_spans(spans.select("hub", "device_id", "spans.*"))
+
+
+def follow_utilization(spark: SparkSession, work: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live utilisation so far.
 
     The register is stored with the stream's state when a stream starts, so that a restart
     joins the same values.
     """
-    work = work or run_dir(spark, "live_utilization")
-    stored = os.path.join(work, "register")
+    stored = os.path.join(work, "live_utilization_by_age", "register")
     if not path_exists(spark, os.path.join(stored, "_SUCCESS")):
         write_table(device_register_frame(read_table(spark, base, "device_specs")), stored)
     register = spark.read.parquet(stored)
-    run_partials(spark, base, work, lambda ev: W.utilization_partials(ev["solar"], ev["biogas"], register), glob, max_files_per_trigger)
-    return publish(W.utilization_merge(read_partials(spark, work)), "live_utilization_by_age")
+    return W.utilization_merge(follow_partials(spark, work, "live_utilization_by_age",
+                                               lambda ev: W.utilization_partials(ev["solar"], ev["biogas"], register), max_files_per_trigger))
+
+
+# --------------------------------------------------------------------------- entry points
+
+def _ingested(spark: SparkSession, base: str, work: str | None, glob: str, max_files_per_trigger: int | None) -> str:
+    """Bring the event tables of the feed under ``base`` up to date; returns their folder."""
+    work = work or job_dir(spark, "telemetry", base)
+    run_ingest(spark, base, work, glob, max_files_per_trigger)
+    return work
+
+
+def _stream_job(name: str, follow, purpose: str):
+    """A job that reads the feed to its end and replaces the table ``name`` with the results so far."""
+    def job(spark: SparkSession, base: str, work: str | None = None, glob: str = "device_events.parquet",
+            max_files_per_trigger: int | None = None) -> DataFrame:
+        return publish(follow(spark, _ingested(spark, base, work, glob, max_files_per_trigger), max_files_per_trigger), name)
+    job.__name__, job.__doc__ = name, purpose
+    return job
 
 
-sudden_drops = _stream_job("sudden_drops", lambda ev: W.drop_series(ev["solar"], ev["biogas"]), W.drops_from_series)
-sudden_drops.__doc__ = """Sudden output drops on inverters and pH drops on digesters.
+wind_minute_stats = _stream_job("wind_minute_stats", follow_wind_minutes,
+                                "Per turbine and one-minute tumbling window: peak temperature and vibration, mean power, events.")
+wind_trailing_status = _stream_job("wind_trailing_status", follow_wind_trailing,
+                                   "Turbine health over trailing 30-minute windows on every 5-minute boundary.")
+stream_alerts = _stream_job("stream_alerts", follow_alerts,
+                            "Alert rows for hot turbines, weak total solar output and acid digesters per tumbling window.")
+sudden_drops = _stream_job("sudden_drops", follow_drops,
+                           "Sudden output drops on inverters and pH drops on digesters, against each device's previous reading.")
+device_outages = _stream_job("device_outages", follow_outages,
+                             "Devices that fell silent for more than ten minutes, with start, end and length of each outage.")
 
-Drops are found on the stored series, so late readings take their place in time order."""
+
+def live_utilization_by_age(spark: SparkSession, base: str, work: str | None = None, glob: str = "device_events.parquet",
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live utilisation of solar and biogas devices by commissioning year; writes the window results."""
+    work = _ingested(spark, base, work, glob, max_files_per_trigger)
+    return publish(follow_utilization(spark, work, base, max_files_per_trigger), "live_utilization_by_age")
 
 
 def telemetry_ingest(spark: SparkSession, base: str, work: str | None = None, glob: str = "device_events.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse, validate and de-duplicate the hub feed as a stream; per-hub counts."""
-    work = work or run_dir(spark, "telemetry_ingest")
-    run_ingest(spark, base, work, glob, max_files_per_trigger)
-    return ingest_summary(spark, work)
+    return ingest_summary(spark, _ingested(spark, base, work, glob, max_files_per_trigger))
 
 
 def telemetry_live_monitoring(spark: SparkSession, base: str, work: str | None = None,
                               glob: str = "device_events.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingestion, minute statistics, alerts and drop detection as restartable streams,
-    one checkpoint each; one row per output table with its final row count."""
-    work = work or run_dir(spark, "telemetry_live")
-    outputs = [
-        ("telemetry_ingest", telemetry_ingest),
-        ("wind_minute_stats", wind_minute_stats),
-        ("stream_alerts", stream_alerts),
-        ("sudden_drops", sudden_drops),
-    ]
-    rows = []
-    for i, (name, job) in enumerate(outputs, start=1):
-        result = job(spark, base, os.path.join(work, name), glob, max_files_per_trigger)
-        rows.append((i, name, result.count()))
+    """Ingestion, minute statistics, alerts and drop detection in one go: the feed is read once and the
+    other jobs follow its event tables. One row per output table with its final row count."""
+    work = _ingested(spark, base, work, glob, max_files_per_trigger)
+    rows = [(1, "telemetry_ingest", ingest_summary(spark, work).count())]
+    for name, follow in (("wind_minute_stats", follow_wind_minutes), ("stream_alerts", follow_alerts), ("sudden_drops", follow_drops)):
+        rows.append((len(rows) + 1, name, publish(follow(spark, work, max_files_per_trigger), name).count()))
     return spark.createDataFrame(rows, "step int, table_name string, rows bigint")

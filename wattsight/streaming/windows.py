@@ -105,16 +105,28 @@ def drop_series(solar: DataFrame, biogas: DataFrame) -> DataFrame:
     return s.unionByName(b)
 
 
+def drop_readings(events: DataFrame) -> DataFrame:
+    """The same series from events of all hubs in one table, for a stream."""
+    hub = F.col("hub")
+    value = F.when((hub == "solar") & (F.col("Irradiance") > 200), F.col("PowerOutputKW")).when(hub == "biogas", F.col("pH"))
+    return events.withColumn("value", value).filter("value IS NOT NULL")
+
+
+def with_drop(pairs: DataFrame) -> DataFrame:
+    """Add ``drop``, the fall from ``previous_value`` to ``value``: percent of solar output, units of digester pH.
+
+    NULL unless it is sudden: more than 30 % or 0.3.
+    """
+    prev, v, solar = F.col("previous_value"), F.col("value"), F.col("hub") == "solar"
+    drop = F.when(solar, F.when(prev > 0, F.round((prev - v) / prev * 100, 1))).otherwise(F.round(prev - v, 3))
+    return pairs.withColumn("drop", drop).withColumn("drop", F.when(F.col("drop") > F.when(solar, 30).otherwise(0.3), F.col("drop")))
+
+
 def drops_from_series(series: DataFrame) -> DataFrame:
     """Each reading against the device's previous one (time order, ties by value)."""
     w = Window.partitionBy("hub", "device_id").orderBy("event_ts", "value")
-    x = series.withColumn("previous_value", F.lag("value").over(w))
-    prev, v = F.col("previous_value"), F.col("value")
-    drop = (F.when(F.col("hub") == "solar", F.when(prev > 0, F.round((prev - v) / prev * 100, 1)))
-            .otherwise(F.round(prev - v, 3)))
-    x = x.withColumn("drop", drop)
-    hit = F.when(F.col("hub") == "solar", F.col("drop") > 30).otherwise(F.col("drop") > 0.3)
-    return x.filter(F.coalesce(hit, F.lit(False))).select("hub", "device_id", "event_ts", "previous_value", "value", "drop")
+    paired = with_drop(series.withColumn("previous_value", F.lag("value").over(w)))
+    return paired.filter("drop IS NOT NULL").select("hub", "device_id", "event_ts", "previous_value", "value", "drop")
 
 
 # --------------------------------------------------------------------------- utilisation
