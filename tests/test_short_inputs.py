@@ -7,7 +7,7 @@ from conftest import data_root
 from pyspark.sql import functions as F
 
 from wattsight.operators.isolation import fit_forest, flag_top_share, kth_largest, score_forest
-from wattsight.plans import fraud, gold, readings, telemetry
+from wattsight.plans import fraud, gold, incidents, readings, telemetry
 from wattsight.plans.consumption import silver_hourly
 from wattsight.sources.sinks import read_published
 from wattsight.sources.tables import table_path
@@ -85,7 +85,7 @@ def test_forest_without_rows(spark):
 
 
 def test_incidents_come_in_order_of_severity(spark):
-    orders = [r["severity_order"] for r in telemetry.incident_summary(spark, os.path.join(data_root(), "sf0.01")).collect()]
+    orders = [r["severity_order"] for r in incidents.incident_summary(spark, os.path.join(data_root(), "sf0.01")).collect()]
     assert orders and orders == sorted(orders)
 
 

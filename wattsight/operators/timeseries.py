@@ -73,6 +73,23 @@ def exp_smooth(df: DataFrame, key: str, ts: str, col: str, alpha: float = 0.3,
     return df.select(key, ts, col).groupBy(key).applyInPandas(smooth, schema)
 
 
+def with_short_gaps_filled(df: DataFrame, keys: Sequence[str], ts: str, col: str, step_s: int, max_gap_s: int) -> DataFrame:
+    """Add the missing slots of short gaps, on the line over time between the values around them.
+
+    ``df`` has one row per key and slot that holds a value; slots lie ``step_s`` seconds apart. A gap of fewer than ``max_gap_s``
+    seconds of missing slots is filled and marked ``estimated``; longer gaps and open ends stay as they are. Only the
+    slots to add are generated, whatever the length of the series.
+    """
+    w = Window.partitionBy(*keys).orderBy(ts)
+    at, after = F.unix_seconds(ts), F.unix_seconds(F.lead(ts).over(w))
+    span = df.select(*keys, ts, col, at.alias("_at"), after.alias("_after"), F.lead(col).over(w).alias("_next"))
+    short = (F.col("_after") - F.col("_at") > step_s) & (F.col("_after") - F.col("_at") - step_s < max_gap_s)
+    missing = span.where(short).withColumn("_slot", F.explode(F.sequence(F.col("_at") + step_s, F.col("_after") - step_s, F.lit(step_s).cast("long"))))
+    share = (F.col("_slot") - F.col("_at")) / (F.col("_after") - F.col("_at"))
+    filled = missing.select(*keys, F.timestamp_seconds("_slot").alias(ts), (F.col(col) + (F.col("_next") - F.col(col)) * share).alias(col), F.lit(True).alias("estimated"))
+    return df.select(*keys, ts, col, F.lit(False).alias("estimated")).unionByName(filled)
+
+
 def regular_series(df: DataFrame, key: str, ts: str, step_s: int) -> DataFrame:
     """Every slot of ``step_s`` seconds from each key's first to its last slot."""
     slot = F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / step_s) * step_s)

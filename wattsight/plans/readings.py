@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 
 from wattsight.functions.rules import first_match
 from wattsight.functions.times import parse_timestamp
-from wattsight.operators.joins import keep_matching
+from wattsight.operators.joins import attach_scalars, keep_matching
 from wattsight.operators.quality import valid_reading
 from wattsight.operators.timeseries import time_frame
-from wattsight.session import run_dir
-from wattsight.sources.sinks import materialize
+from wattsight.session import job_dir
+from wattsight.sources.sinks import publish
 from wattsight.sources.tables import Tables
 
 # Allowed voltage band of a low-voltage reading, both ends allowed.
@@ -167,10 +167,36 @@ def landing_audit(bronze: DataFrame) -> DataFrame:
 
 
 def landing_ingest(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Load each landed consumption file once into bronze; report rows, arrival, lateness."""
+    """Load each landed consumption file once into bronze; report rows, arrival, lateness.
+
+    The bronze table and the ledger of loaded files are kept, so the next call loads only new files.
+    """
     landed = Tables(spark, base).site_loads
-    work = work or run_dir(spark, "landing")
+    work = work or job_dir(spark, "landing", base)
     bronze_dir, ledger_dir = os.path.join(work, "bronze"), os.path.join(work, "ledger")
     ingest_landed(landed, bronze_dir, ledger_dir)
     bronze = read_bronze(spark, bronze_dir, ledger_dir, landed.schema)
-    return materialize(landing_audit(bronze), "landing_audit")
+    return publish(landing_audit(bronze), "landing_audit")
+
+
+def landing_completeness_frame(files: DataFrame) -> DataFrame:
+    """Per day, sensors whose file came in time, late or not at all, from an audit of landed files.
+
+    Every sensor that ever delivered is expected on every day between the first and the last file.
+    """
+    span = files.agg(F.min("file_date").alias("first"), F.max("file_date").alias("last"))
+    days = attach_scalars(files.select("sensor_id").distinct(), span)
+    expected = days.select("sensor_id", F.explode(F.sequence("first", "last")).alias("file_date"))
+    landed = files.groupBy("sensor_id", "file_date").agg(F.min("late").alias("late"))
+    state = expected.join(landed, ["sensor_id", "file_date"], "left")
+    daily = state.groupBy("file_date").agg(
+        F.count(F.lit(1)).alias("expected"), F.count_if(~F.col("late")).alias("on_time"), F.count_if("late").alias("late"),
+        F.count_if(F.col("late").isNull()).alias("missing"),
+        F.array_sort(F.collect_list(F.when(F.coalesce("late", F.lit(True)), F.col("sensor_id")))).alias("overdue_sensors"))
+    return daily.select("file_date", "expected", "on_time", "late", "missing", (F.col("on_time") / F.col("expected") * 100).alias("completeness_pct"),
+                        F.when(F.col("on_time") == F.col("expected"), "OK").otherwise("INCOMPLETE").alias("status"), "overdue_sensors")
+
+
+def landing_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Whether every sensor's file has landed in time, per day; writes the completeness table."""
+    return publish(landing_completeness_frame(landing_audit(Tables(spark, base).site_loads)), "landing_completeness")

@@ -9,6 +9,11 @@ from wattsight.plans.consumption import EXACT, clean_readings, hourly_prices, si
 from wattsight.plans.gold import curtailment_frame
 from wattsight.sources.sinks import materialize, publish
 from wattsight.sources.tables import Tables
+from wattsight.sources.telemetry import hub_events
+
+QUARTER_US = 900_000_000
+# Longest time in microseconds for which a battery's reading holds.
+HELD_US = 600_000_000
 
 
 def first_of_month(col: str) -> F.Column:
@@ -79,3 +84,34 @@ def curtailment_schedule(spark: SparkSession, base: str) -> DataFrame:
     """Curtailment plan per flexible site and day; writes the schedule table."""
     t = Tables(spark, base)
     return publish(curtailment_schedule_frame(curtailment_frame(silver_enriched_frame(t), t.sites), t.sites), "curtailment_schedule")
+
+
+def battery_settlement_frame(battery: DataFrame, prices: DataFrame) -> DataFrame:
+    """Hourly energy and money of each battery, from its power readings and quarter-hour prices.
+
+    A reading's power holds until the next one, for ten minutes at most; after a longer silence it carries no energy.
+    The time is cut at quarter hours, each with its own price.
+    """
+    readings = battery.where("PowerMW IS NOT NULL").groupBy("device_id", F.unix_micros("event_ts").alias("start")).agg(F.avg("PowerMW").alias("mw"))
+    until = F.lead("start").over(Window.partitionBy("device_id").orderBy("start"))
+    held = readings.withColumn("end", until).where(F.col("end") - F.col("start") <= HELD_US)
+    quarters = F.sequence(F.floor(F.col("start") / QUARTER_US), F.floor((F.col("end") - 1) / QUARTER_US))
+    cut = held.withColumn("quarter", F.explode(quarters))
+    share = F.least("end", (F.col("quarter") + 1) * QUARTER_US) - F.greatest("start", F.col("quarter") * QUARTER_US)
+    cut = cut.withColumn("mwh", F.col("mw") * share / 3.6e9)
+    day_ahead = (prices.where("market = 'DAY_AHEAD'").distinct()
+                 .groupBy(F.floor(F.unix_micros("price_ts") / QUARTER_US).alias("quarter")).agg(F.avg("price_eur").alias("price")))
+    priced = cut.join(day_ahead, "quarter", "left")
+    charged, discharged = F.greatest(-F.col("mwh"), F.lit(0.0)), F.greatest(F.col("mwh"), F.lit(0.0))
+    price = F.coalesce("price", F.lit(0.0))
+    hour = F.date_trunc("hour", F.timestamp_micros(F.col("quarter") * QUARTER_US))
+    hourly = priced.groupBy(F.col("device_id").alias("battery_id"), hour.alias("hour_ts")).agg(
+        F.sum(charged).alias("charged_mwh"), F.sum(discharged).alias("discharged_mwh"),
+        F.sum(charged * price).alias("cost_eur"), F.sum(discharged * price).alias("revenue_eur"))
+    return hourly.withColumn("net_eur", F.col("revenue_eur") - F.col("cost_eur"))
+
+
+def battery_settlement(spark: SparkSession, base: str) -> DataFrame:
+    """Charging and discharging of each battery settled at the day-ahead price; writes the settlement table."""
+    t = Tables(spark, base)
+    return publish(battery_settlement_frame(hub_events(t.device_events, "battery"), t.market_prices), "battery_settlement")

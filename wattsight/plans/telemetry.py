@@ -8,6 +8,8 @@ The streaming versions in :mod:`wattsight.streaming` share these expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from wattsight.functions.rules import first_match
 from wattsight.functions.times import bin_start
 from wattsight.operators.joins import scalar_row
 from wattsight.operators.stats import arg_max, exact_percentiles, most_frequent
+from wattsight.plans.devices import device_register_frame
 from wattsight.sources.tables import Tables
 from wattsight.sources.telemetry import anomaly_set, delivered_events, hub_events
 
@@ -248,25 +251,20 @@ def anomaly_breakdown(spark: SparkSession, base: str) -> DataFrame:
 
 
 def alert_history(spark: SparkSession, base: str) -> DataFrame:
-    """Alert history of the inverters.
+    """Every logged alert of inverters and digesters, open or resolved, and what their feeds show now.
 
-    Past alerts are the anomaly episodes before the last hour: one row per inverter, label
-    and UTC day, at its first occurrence, marked ``CLOSED``. The latest anomaly of each
-    inverter and label within the last hour is added, marked ``PENDING``.
+    The latest anomaly of each device and label within its hub's last hour is added as ``PENDING``,
+    until the log takes it up.
     """
-    s = events(spark, base, "solar").filter(anomaly_set())
-    as_of = latest_event(spark, base, "solar")
-    hi = F.lit(as_of).cast("timestamp")
-    lo = hi - F.expr("INTERVAL 1 HOUR")
-    past = (s.filter(F.col("event_ts") <= lo)
-            .groupBy("device_id", "Anomaly", F.to_date("event_ts").alias("_d"))
-            .agg(F.min("event_ts").alias("alert_ts"))
-            .select("device_id", "alert_ts", "Anomaly", F.lit("CLOSED").alias("resolution")))
-    recent = (s.filter((F.col("event_ts") > lo) & (F.col("event_ts") <= hi))
-              .groupBy("device_id", "Anomaly").agg(F.max("event_ts").alias("alert_ts"))
-              .select("device_id", "alert_ts", "Anomaly", F.lit("PENDING").alias("resolution")))
-    return past.unionByName(recent).select(F.col("device_id").alias("inverter_id"), "alert_ts",
-                                           F.col("Anomaly").alias("alert_type"), "resolution")
+    logged = Tables(spark, base).past_alerts.dropDuplicates(["alert_id"]).select(
+        "device_id", "alert_type", "alert_at", F.when(F.col("resolved_at").isNull(), "OPEN").otherwise("RESOLVED").alias("status"),
+        "resolved_at", "resolution")
+    for hub in ("solar", "biogas"):
+        pending = (recent_events(spark, base, hub, 60).filter(anomaly_set())
+                   .groupBy("device_id", F.col("Anomaly").alias("alert_type")).agg(F.max("event_ts").alias("alert_at")))
+        known = logged.select("device_id", "alert_type", "alert_at")
+        logged = logged.unionByName(pending.join(known, known.columns, "left_anti").withColumn("status", F.lit("PENDING")), allowMissingColumns=True)
+    return logged
 
 
 # --------------------------------------------------------------------------- biogas
@@ -355,18 +353,16 @@ def biogas_health(spark: SparkSession, base: str) -> DataFrame:
 
 
 def biogas_capacity_factor(spark: SparkSession, base: str) -> DataFrame:
-    """Mean output of each digester over the last hour as a share of its nominal power.
+    """Mean output of each digester over the last hour as a share of its registered nominal power.
 
-    The feed carries no nominal power, so the register is built from the feed itself: a
-    digester's nominal power is the largest output it reported over the whole input.
+    The share is NULL for a digester without a usable entry in the register.
     """
-    rated = delivered_events(Tables(spark, base).device_events, "biogas").groupBy("device_id").agg(F.max("PowerOutputKW").alias("nominal_power_kw"))
-    b = recent_events(spark, base, "biogas", 60)
-    g = b.groupBy("device_id").agg(F.avg("PowerOutputKW").alias("avg_power_kw"),
-                                   F.count(F.lit(1)).cast("bigint").alias("events")).join(rated, "device_id", "left")
-    cf = F.round(F.try_divide(F.col("avg_power_kw"), F.when(F.col("nominal_power_kw") != 0, F.col("nominal_power_kw"))) * 100, 1)
-    return g.select(F.col("device_id").alias("digester_id"), "avg_power_kw", "nominal_power_kw",
-                    cf.alias("capacity_factor_pct"), "events")
+    rated = device_register_frame(Tables(spark, base).device_specs).select("device_id", F.col("rated_power_kw").alias("nominal_power_kw"))
+    g = recent_events(spark, base, "biogas", 60).groupBy("device_id").agg(
+        F.avg("PowerOutputKW").alias("avg_power_kw"), F.count(F.lit(1)).cast("bigint").alias("events"))
+    cf = F.round(F.try_divide(F.col("avg_power_kw"), F.col("nominal_power_kw")) * 100, 1)
+    return g.join(rated, "device_id", "left").select(F.col("device_id").alias("digester_id"), "avg_power_kw", "nominal_power_kw",
+                                                     cf.alias("capacity_factor_pct"), "events")
 
 
 # --------------------------------------------------------------------------- all hubs
@@ -390,10 +386,10 @@ def device_liveness(spark: SparkSession, base: str) -> DataFrame:
                               F.col("recent_events").cast("bigint"), F.lit(expected).cast("bigint").alias("expected_events"),
                               F.round(F.col("recent_events") * 100.0 / expected, 1).alias("volume_pct"),
                               (F.col("recent_events") == 0).alias("silent")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if not parts:
+        return spark.createDataFrame([], "hub string, device_id string, last_seen timestamp, recent_events long, "
+                                         "expected_events long, volume_pct double, silent boolean")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def available_backup(spark: SparkSession, base: str) -> DataFrame:
@@ -405,31 +401,6 @@ def available_backup(spark: SparkSession, base: str) -> DataFrame:
         F.col("event_ts").alias("last_ts"), F.col("SocPct").alias("soc_pct"))
 
 
-def feed_reconciliation(spark: SparkSession, base: str, hub: str = "biogas") -> DataFrame:
-    """Reconcile the direct feed of a hub with its processed (de-duplicated) table.
-
-    Direct path: every valid delivered row, redeliveries included. Processed path: each
-    distinct body once. Per device and 5-minute window, each path's event count and mean
-    power (1 decimal) and their differences; a full outer join keeps a device or window
-    missing from one path.
-    """
-    from wattsight.sources.telemetry import parse_hub
-    raw = Tables(spark, base).device_events
-    direct = parse_hub(raw, hub).filter("valid")
-    processed = hub_events(raw, hub)
-    def per(df, tag):
-        return df.groupBy("device_id", bin_start("event_ts", 5).alias("window_start")).agg(
-            F.count(F.lit(1)).alias(f"{tag}_events"), F.round(F.avg("PowerOutputKW"), 1).alias(f"{tag}_avg_power_kw"))
-    j = per(direct, "direct").join(per(processed, "processed"), ["device_id", "window_start"], "full")
-    return j.select(
-        F.lit(hub).alias("hub"), "device_id", "window_start",
-        F.coalesce(F.col("direct_events"), F.lit(0)).cast("bigint").alias("direct_events"),
-        F.coalesce(F.col("processed_events"), F.lit(0)).cast("bigint").alias("processed_events"),
-        "direct_avg_power_kw", "processed_avg_power_kw",
-        (F.coalesce(F.col("direct_events"), F.lit(0)) - F.coalesce(F.col("processed_events"), F.lit(0))).cast("bigint").alias("event_diff"),
-        F.round(F.col("direct_avg_power_kw") - F.col("processed_avg_power_kw"), 1).alias("avg_power_diff_kw"))
-
-
 # --------------------------------------------------------------------------- batch forms of the stream jobs
 
 def wind_minute_stats_batch(spark: SparkSession, base: str) -> DataFrame:
@@ -452,72 +423,3 @@ def stream_alerts_batch(spark: SparkSession, base: str) -> DataFrame:
 def sudden_drops_batch(spark: SparkSession, base: str) -> DataFrame:
     from wattsight.streaming import windows as W
     return W.drops_from_series(W.drop_series(events(spark, base, "solar"), events(spark, base, "biogas")))
-
-
-# --------------------------------------------------------------------------- incidents
-
-# Severity of each anomaly label of the feed, most severe first.
-LABEL_SEVERITY = {
-    "CRITICAL": ("InverterFault", "Acidification", "H2SPeak", "PressureLoss"),
-    "MAJOR": ("PanelOverheat", "TempDrift", "FoamEvent", "StringDisconnect"),
-    "MINOR": ("Shading", "LowOutput", "FeedBlockage"),
-}
-SEVERITY_ORDER = {"CRITICAL": 1, "MAJOR": 2, "MINOR": 3}
-
-
-def incidents_frame(spark: SparkSession, base: str) -> DataFrame:
-    """Incidents: runs of consecutive events of one device carrying the same anomaly label.
-
-    An incident starts when a device's label changes to a set label and lasts while it
-    stays; it is resolved when a later event of the device carries no anomaly. Runs are
-    found per device with a window (gaps and islands), so no device's events leave their
-    partition.
-    """
-    parts = []
-    for hub in ("solar", "biogas"):
-        e = events(spark, base, hub).select(F.lit(hub).alias("hub"), "device_id", "event_ts", "Anomaly")
-        parts.append(e)
-    e = parts[0].unionByName(parts[1])
-    w = Window.partitionBy("hub", "device_id").orderBy("event_ts", "Anomaly")
-    label = F.coalesce(F.col("Anomaly"), F.lit("None"))
-    e = e.withColumn("_label", label).withColumn("_prev", F.lag("_label").over(w))
-    e = e.withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("_prev") != F.col("_label")), 1).otherwise(0))
-    e = e.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = e.groupBy("hub", "device_id", "_run", "_label").agg(F.min("event_ts").alias("started_at"),
-                                                              F.max("event_ts").alias("last_at"))
-    last_normal = e.filter(F.col("_label") == "None").groupBy("hub", "device_id").agg(F.max("event_ts").alias("_ln"))
-    inc = runs.filter(F.col("_label") != "None").join(last_normal, ["hub", "device_id"], "left")
-    sev = first_match([(F.col("_label").isin(*labels), s) for s, labels in LABEL_SEVERITY.items()], "MINOR")
-    return inc.select("hub", "device_id", F.col("_label").alias("anomaly"), "started_at", "last_at",
-                      sev.alias("severity"), F.coalesce(F.col("_ln") > F.col("last_at"), F.lit(False)).alias("resolved"))
-
-
-def incident_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Incident counts per severity in severity order, unresolved count and resolution rate."""
-    inc = incidents_frame(spark, base)
-    g = inc.groupBy("severity").agg(F.count(F.lit(1)).cast("bigint").alias("incidents"),
-                                    F.count_if(~F.col("resolved")).cast("bigint").alias("unresolved"))
-    order = first_match([(F.col("severity") == s, o) for s, o in SEVERITY_ORDER.items()], 9)
-    return g.select(order.cast("int").alias("severity_order"), "severity", "incidents", "unresolved",
-                    F.round((F.col("incidents") - F.col("unresolved")) * 100.0 / F.col("incidents"), 2).alias("resolution_rate_pct")).orderBy("severity_order")
-
-
-def crisis_triage(spark: SparkSession, base: str) -> DataFrame:
-    """Crisis level from the count of unresolved critical incidents, and the incidents it covers.
-
-    Level 1 (at most 5 critical) keeps critical incidents, level 2 (at most 10) adds major
-    ones, level 3 keeps all. Rows are ordered by severity, then by priority (longest
-    running first). The level is one scalar aggregate; the filter stays on the cluster.
-    """
-    inc = incidents_frame(spark, base).filter(~F.col("resolved"))
-    critical = scalar_row(inc.agg(F.count_if(F.col("severity") == "CRITICAL").alias("n")))["n"] or 0
-    level = 1 if critical <= 5 else 2 if critical <= 10 else 3
-    keep = {1: ["CRITICAL"], 2: ["CRITICAL", "MAJOR"], 3: list(SEVERITY_ORDER)}[level]
-    order = first_match([(F.col("severity") == s, o) for s, o in SEVERITY_ORDER.items()], 9)
-    duration = F.unix_seconds("last_at") - F.unix_seconds("started_at")
-    rows = inc.filter(F.col("severity").isin(*keep)).select(
-        F.lit(level).alias("crisis_level"), F.lit(int(critical)).cast("bigint").alias("critical_incidents"),
-        "severity", order.cast("int").alias("severity_order"), "hub", "device_id", "anomaly", "started_at", "last_at",
-        duration.cast("bigint").alias("duration_s"))
-    pw = Window.orderBy("severity_order", F.desc("duration_s"), "hub", "device_id", "started_at")
-    return rows.withColumn("priority", F.row_number().over(pw).cast("int")).orderBy("priority")

@@ -57,6 +57,11 @@ def read_published(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(spark.read.text(_pointer(spark, name)).first()[0])
 
 
+def is_published(spark: SparkSession, name: str) -> bool:
+    """Whether ``publish`` has stored a table of this name."""
+    return _file_system(spark, _pointer(spark, name)).exists(_path(spark, _pointer(spark, name)))
+
+
 def list_files(spark: SparkSession, pattern: str) -> list[str]:
     """Paths of the files and folders that match ``pattern``, by name."""
     return sorted(found.getPath().toString() for found in _file_system(spark, pattern).globStatus(_path(spark, pattern)) or [])

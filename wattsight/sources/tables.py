@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "site_loads", "sites", "maintenance_windows", "market_prices", "weather_hourly",
     "meters", "meter_days", "substations", "substation_days", "interventions",
-    "energy_production", "device_events", "device_specs", "past_alerts",
+    "energy_production", "device_events", "device_specs", "past_alerts", "incidents",
 )
 
 

@@ -23,12 +23,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattsight.functions.times import bin_start
 from wattsight.plans.devices import device_register_frame
 from wattsight.plans.readings import path_exists
 from wattsight.session import job_dir
 from wattsight.sources.sinks import publish, write_table
 from wattsight.sources.tables import read_table
-from wattsight.sources.telemetry import HUB_SCHEMAS, RAW_SCHEMA, parse_hub, validity
+from wattsight.sources.telemetry import HUB_SCHEMAS, RAW_SCHEMA, delivered_events, parse_hub, validity
 from wattsight.streaming import windows as W
 from wattsight.streaming.device_state import outages_from_spans, paired_readings, silences
 
@@ -248,6 +249,33 @@ def telemetry_ingest(spark: SparkSession, base: str, work: str | None = None, gl
     return ingest_summary(spark, _ingested(spark, base, work, glob, max_files_per_trigger))
 
 
+def reconciled_feeds(direct: DataFrame, processed: DataFrame) -> DataFrame:
+    """Events and mean power per device and five minutes on two paths of one feed, and their differences.
+
+    A device or window that only one path has keeps its row, with 0 events on the other.
+    """
+    def of(df: DataFrame, path: str) -> DataFrame:
+        return df.groupBy("device_id", bin_start("event_ts", 5).alias("window_start")).agg(
+            F.count(F.lit(1)).alias(f"{path}_events"), F.round(F.avg("PowerOutputKW"), 1).alias(f"{path}_avg_power_kw"))
+
+    both = of(direct, "direct").join(of(processed, "processed"), ["device_id", "window_start"], "full")
+    both = both.fillna(0, ["direct_events", "processed_events"])
+    return both.select("device_id", "window_start", "direct_events", "processed_events", "direct_avg_power_kw", "processed_avg_power_kw",
+                       (F.col("direct_events") - F.col("processed_events")).alias("event_diff"),
+                       F.round(F.col("direct_avg_power_kw") - F.col("processed_avg_power_kw"), 1).alias("avg_power_diff_kw"))
+
+
+def feed_reconciliation(spark: SparkSession, base: str, work: str | None = None, hub: str = "biogas") -> DataFrame:
+    """The deliveries of a hub as they lie in the feed against the event table that ingestion made of them.
+
+    Redeliveries show as differences, and so would events that one path lost.
+    """
+    work = _ingested(spark, base, work, "device_events.parquet", None)
+    processed = spark.read.parquet(os.path.join(work, "events", hub))
+    direct = delivered_events(read_table(spark, base, "device_events"), hub)
+    return reconciled_feeds(direct, processed).select(F.lit(hub).alias("hub"), "*")
+
+
 def telemetry_live_monitoring(spark: SparkSession, base: str, work: str | None = None,
                               glob: str = "device_events.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingestion, minute statistics, alerts and drop detection in one go: the feed is read once and the
