@@ -9,7 +9,9 @@ headers, footers and the like.
 
 The counts of a token over all pages are held as one number, a sum of hashes, so that classes are
 found by grouping. Pages with the same text, such as mirrors and print views, count as one page, or
-else an article with many addresses would pass for a part of the template.
+else an article with many addresses would pass for a part of the template. For the same reason a text
+is only taken from an element that holds it on nearly every page: where the element stands on many
+pages without the text, it is a slot, and the text an article that several pages carry.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ from wattsight.sources.tables import read_table
 LEAST_PAGES = 10
 LEAST_TOKENS = 3
 LEAST_SHARE = 0.25
+# Share of the pages with an element on which a text must stand in it to belong to the template.
+FIXED_SHARE = 0.8
 PRIME = 2 ** 61 - 1
 NOT_CONTENT = r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>|[0-9]+"
 
@@ -127,7 +131,7 @@ def page_copies(pages: DataFrame) -> DataFrame:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Template of each host: ``host`` and ``template``, an array of classes, which are arrays of hashes.
+    """Template of each host: ``host``, ``template``, an array of classes, which are arrays of hashes, and ``uses``, their pages.
 
     A class is on ``LEAST_SHARE`` of the different pages of its host at least, so that a host can have several
     layouts and odd pages. The most frequent comes first. Hosts with fewer than ``LEAST_PAGES`` different pages
@@ -163,7 +167,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     tags = F.filter("tokens", lambda t: t.bitwiseAND(F.lit(1)) == 0)
     classes = classes.withColumn("tokens", F.when(F.size("tokens") >= LEAST_TOKENS, F.col("tokens")).otherwise(tags)).where(F.size("tokens") > 0)
     ranked = F.sort_array(F.collect_list(F.struct("pages", F.size("tokens").alias("size"), "tokens")), asc=False)
-    return classes.groupBy("host").agg(ranked["tokens"].alias("template"))
+    return classes.groupBy("host").agg(ranked["tokens"].alias("template"), ranked["pages"].alias("uses"))
 
 
 def nested_tokens(tokens: list[int], template: list[list[int]]) -> set[int]:
@@ -220,18 +224,22 @@ def main_slots(slots: list[tuple[str, str, tuple[int, ...] | None]]) -> list[str
     return [text for _, text, _ in slots if text]
 
 
-def slot_text(page: str, template: list[list[int]]) -> str:
-    """Text in the slots that ``template`` leaves open in ``page``, a blank line between blocks."""
+def slot_text(page: str, template: list[list[int]], uses: list[int]) -> str:
+    """Text in the slots that ``template`` leaves open in ``page``, a blank line between blocks.
+
+    ``uses`` has the number of pages of each class of the template.
+    """
     found = list(blocks(page))
     tokens = [token_hash(place, text) for place, text, _ in found] if template else []
     known = nested_tokens(tokens, template)
+    pages = {token: n for members, n in zip(template, uses) for token in members}
     fixed = {""}  # places whose elements all belong to the template, from the root down
     slots = []
     for token, slot in zip_longest(tokens, found):
         place, text, _ = slot
         if not text and token in known:
             fixed.add(place)
-        if not (text and token in known and place in fixed):
+        if not (text and token in known and place in fixed and pages[token] >= FIXED_SHARE * pages.get(token_hash(place, ""), 0)):
             slots.append(slot)
     return "\n\n".join(main_slots(slots))
 
@@ -245,12 +253,12 @@ def main_text(pages: DataFrame) -> DataFrame:
     rows = join_lookup(pages.select("page_id", "url", "html", page_host().alias("host")), store(host_templates(pages), "templates"), ["host"], "left")
 
     @F.pandas_udf("string")
-    def extracted(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for html_pages, templates in batches:
-            yield pd.Series([slot_text(page or "", [] if template is None else [members.tolist() for members in template])
-                             for page, template in zip(html_pages, templates)], dtype=object)
+    def extracted(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for html_pages, templates, uses in batches:
+            yield pd.Series([slot_text(page or "", *([], []) if template is None else ([members.tolist() for members in template], pages.tolist()))
+                             for page, template, pages in zip(html_pages, templates, uses)], dtype=object)
 
-    return rows.select("page_id", "url", extracted("html", "template").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    return rows.select("page_id", "url", extracted("html", "template", "uses").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
