@@ -11,6 +11,8 @@ arithmetic, so ``p * n`` never suffers a rounding error.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,32 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value_col: str,
     return ranked.groupBy(*keys).agg(*aggs)
 
 
+def selected_percentiles(df: DataFrame, keys: Sequence[str], value_col: str, percentiles: dict[str, int], bins: int = 4096) -> DataFrame:
+    """The same percentiles as ``exact_percentiles`` for groups too large for one task.
+
+    The value range of every group is cut into ``bins``. Counts per bin tell which one holds a percentile and how many values
+    lie below, and only the values of that bin are then put in order. No window sees more than the
+    bins of a group or the different values of one bin.
+    """
+    keys = list(keys)
+    value = F.col(value_col)
+    counts = df.filter(value.isNotNull() & ~F.isnan(value_col)).groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    span = counts.groupBy(*keys).agg(F.min(value_col).alias("_lo"), F.max(value_col).alias("_hi"), F.sum("_n").alias("_tot")).alias("s")
+    same = reduce(and_, [F.col(f"c.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]) if keys else F.lit(True)
+    place = F.coalesce(F.floor(F.try_divide((value - F.col("_lo")) * bins, F.col("_hi") - F.col("_lo"))), F.lit(0)).cast("int")
+    binned = counts.alias("c").join(span, same).select("c.*", "_tot", place.alias("_bin"))
+    sums = binned.groupBy(*keys, "_bin", "_tot").agg(F.sum("_n").alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_bin"))
+    wanted = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.lit(bp).alias("bp")) for name, bp in percentiles.items()]))
+    holding = (sums.withColumn("_upto", upto).withColumn("_p", wanted)
+               .where((F.col("_upto") * 10000 >= F.col("_tot") * F.col("_p.bp")) & ((F.col("_upto") - F.col("_n")) * 10000 < F.col("_tot") * F.col("_p.bp")))
+               .select(*[F.col(k).alias(f"_h{i}") for i, k in enumerate(keys)], F.col("_bin").alias("_hbin"), (F.col("_upto") - F.col("_n")).alias("_below"), "_p"))
+    inside = binned.join(holding, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_h{i}")) for i, k in enumerate(keys)], F.col("_bin") == F.col("_hbin")))
+    rank = F.col("_below") + F.sum("_n").over(Window.partitionBy(*keys, "_p").orderBy(value_col))
+    found = inside.withColumn("_rank", rank).where(F.col("_rank") * 10000 >= F.col("_tot") * F.col("_p.bp"))
+    return found.groupBy(*keys).agg(*[F.min(F.when(F.col("_p.name") == name, value)).alias(name) for name in percentiles])
+
+
 def approx_percentiles(df: DataFrame, keys: Sequence[str], value_col: str,
                        percentiles: dict[str, int], accuracy: int = 10000) -> DataFrame:
     """``percentile_approx``: rank error at most ``1 / accuracy`` of the group's count."""

@@ -7,13 +7,15 @@ the same thing whether or not the series has gaps. All frames of one job share t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsight.functions.times import epoch_seconds
+from wattsight.sources.sinks import materialize
 
 HOUR = 3600
 
@@ -73,6 +75,37 @@ def exp_smooth(df: DataFrame, key: str, ts: str, col: str, alpha: float = 0.3,
     return df.select(key, ts, col).groupBy(key).applyInPandas(smooth, schema)
 
 
+def exp_smooth_spread(df: DataFrame, key: str, ts: str, col: str, alpha: float = 0.3, out: str = "smoothed") -> DataFrame:
+    """The smoothing of ``exp_smooth`` for series too long for one task.
+
+    Rows are sorted in ranges of key and time, so a series may span many tasks. Smoothing is affine in the value that comes
+    in from the left: each task smooths its part as if that were 0 and counts the rows, the parts of a series are
+    chained in order, and what comes in is then added with the weight that is left of it. ``df[col]`` has no NULLs.
+    """
+    kept = df.select(key, ts, F.col(col).cast("double").alias(col))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept.schema) + ", _part int, _own double, _row long"
+
+    def smooth(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, last, own, row = TaskContext.get().partitionId(), None, 0.0, 0
+        for batch in batches:
+            for name, series in batch.groupby(key, sort=False, dropna=False):
+                if name != last:
+                    last, own, row = name, 0.0, 0
+                smoothed = pd.concat([pd.Series([own]), series[col]]).ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
+                yield series.assign(_part=part, _own=smoothed, _row=range(row + 1, row + len(series) + 1))
+                own, row = smoothed[-1], row + len(series)
+
+    rows = materialize(kept.repartitionByRange(key, ts).sortWithinPartitions(key, ts).mapInPandas(smooth, schema), "smoothed_parts")
+    left = F.pow(F.lit(1 - alpha), F.col("_row"))
+    parts = rows.groupBy(key, "_part").agg(F.max_by(F.struct(F.col("_own").alias("own"), left.alias("left")), "_row").alias("end"), F.min_by(col, "_row").alias("first"))
+    chain = parts.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_part", "end", "first"))).alias("parts"))
+    # A series starts as if its first value had come in.
+    start = F.array(F.col("parts")[0]["first"])
+    carried = F.aggregate("parts", start, lambda seen, p: F.concat(seen, F.array(p["end"]["own"] + p["end"]["left"] * F.element_at(seen, -1))))
+    carried = chain.select(key, F.explode(F.arrays_zip(F.col("parts._part").alias("_part"), carried.alias("come"))).alias("c")).select(key, "c.*").where("_part IS NOT NULL")
+    return rows.join(carried, [key, "_part"]).select(key, ts, col, (F.col("_own") + left * F.col("come")).alias(out))
+
+
 def with_short_gaps_filled(df: DataFrame, keys: Sequence[str], ts: str, col: str, step_s: int, max_gap_s: int) -> DataFrame:
     """Add the missing slots of short gaps, on the line over time between the values around them.
 

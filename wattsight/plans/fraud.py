@@ -15,7 +15,7 @@ from wattsight.functions.rules import first_match, safe_ratio
 from wattsight.operators.joins import attach_scalars
 from wattsight.operators.isolation import fit_forest, flag_top_share, score_forest
 from wattsight.operators.quality import valid_reading
-from wattsight.operators.stats import approx_percentiles, exact_percentiles
+from wattsight.operators.stats import approx_percentiles, exact_percentiles, selected_percentiles
 from wattsight.sources.sinks import materialize, publish
 from wattsight.sources.tables import Tables
 
@@ -29,9 +29,12 @@ ISOLATION_FEATURES = ["avg_consumption_kwh", "avg_deviation_pct", "avg_voltage",
 
 
 def meter_readings(t: Tables) -> DataFrame:
-    """Distinct daily readings of registered meters, with the meter's attributes."""
+    """Distinct daily readings of registered meters, with the meter's attributes.
+
+    One shuffle by meter serves the removal of copies, the join and later grouping by meter.
+    """
     meters = t.meters.select("meter_id", "client_type", "substation_id", "contract_power_kva")
-    return t.meter_days.distinct().join(meters, "meter_id", "inner")
+    return t.meter_days.repartition("meter_id").distinct().join(meters, "meter_id", "inner")
 
 
 # --------------------------------------------------------------------------- profiles
@@ -53,7 +56,7 @@ def _segment(t: Tables, approx: bool) -> DataFrame:
     keys = ["client_type", "month"]
     ps = {"p10_kwh": 1000, "p50_kwh": 5000, "p90_kwh": 9000}
     pct = (approx_percentiles(r, keys, "consumption_kwh", ps) if approx
-           else exact_percentiles(r, keys, "consumption_kwh", ps))
+           else selected_percentiles(r, keys, "consumption_kwh", ps))
     g = r.groupBy(*keys).agg(F.count_distinct("meter_id").cast("bigint").alias("meters"),
                              F.avg("consumption_kwh").alias("avg_kwh"), F.stddev_samp("consumption_kwh").alias("stddev_kwh"))
     j = g.join(pct, keys)

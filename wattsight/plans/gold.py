@@ -356,6 +356,32 @@ def gold_measures_by_region(spark: SparkSession, base: str) -> DataFrame:
     return gold_measures_frame(daily_frame(ef), curtailment_frame(ef, t.sites), t.sites)
 
 
+def measures_cube_frame(daily: DataFrame, curtail: DataFrame, sites: DataFrame) -> DataFrame:
+    """Reporting measures at every grouping of date, region and site type, in one pass over site-days.
+
+    ``grouped_by`` names the columns of a row's grouping, which tells a group of NULLs from a column left out.
+    """
+    keys = ["date", "region", "site_type"]
+    gains = curtail.groupBy("site_id", F.to_date("hour_ts").alias("date")).agg(F.sum("gain_eur").alias("gain"))
+    days = daily.join(gains, ["site_id", "date"], "left").join(sites.select("site_id", "region", "site_type"), "site_id", "left")
+    named = F.concat_ws(",", *[F.when(F.grouping(k) == 0, k) for k in keys])
+    cube = days.cube(*keys).agg(
+        named.alias("grouped_by"), F.count_distinct("site_id").alias("sites"), F.sum("energy_mwh").alias("total_mwh"),
+        F.max("peak_load_mw").alias("peak_load_mw"), F.sum("avg_baseline_mw").alias("baseline"), F.sum("anomalies").alias("anomalies"),
+        F.sum("hours").alias("hours"), F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain_eur"),
+        F.avg("avg_price_eur_mwh").alias("avg_price_eur_mwh"), F.max("peak_price_eur_mwh").alias("peak_price_eur_mwh"))
+    return cube.where("hours IS NOT NULL").select(
+        "grouped_by", *keys, "sites", "total_mwh", "peak_load_mw", (safe_ratio(F.col("total_mwh"), F.col("baseline") * 24) * 100 - 100).alias("vs_baseline_pct"),
+        "anomalies", (F.col("anomalies") * 100.0 / F.col("hours")).cast("double").alias("anomaly_rate_pct"), "gain_eur", "avg_price_eur_mwh", "peak_price_eur_mwh")
+
+
+def reporting_measures_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Headline measures from single groups of date, region and site type up to the grand total; writes the cube."""
+    t = Tables(spark, base)
+    enriched = materialize(silver_enriched_frame(t), "silver_enriched")
+    return publish(measures_cube_frame(daily_frame(enriched), curtailment_frame(enriched, t.sites), t.sites), "reporting_measures_cube")
+
+
 def executive_dashboard(spark: SparkSession, base: str) -> DataFrame:
     """Rows feeding the executive dashboard, in long format ``(section, item, rank, value)``.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wattsight.functions.rules import first_match
 from wattsight.functions.times import bin_start
 from wattsight.operators.joins import scalar_row
+from wattsight.operators.timeseries import exp_smooth_spread
 from wattsight.operators.stats import arg_max, exact_percentiles, most_frequent
 from wattsight.plans.devices import device_register_frame
 from wattsight.sources.tables import Tables
@@ -392,6 +393,13 @@ def device_liveness(spark: SparkSession, base: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def smoothed_output(spark: SparkSession, base: str) -> DataFrame:
+    """Power of every turbine, inverter and digester, exponentially smoothed over all its readings."""
+    power = [events(spark, base, hub).where("PowerOutputKW IS NOT NULL").groupBy(F.concat_ws("/", F.lit(hub), "device_id").alias("device"), "event_ts")
+             .agg(F.avg("PowerOutputKW").alias("power_kw")) for hub in ("wind", "solar", "biogas")]
+    return exp_smooth_spread(reduce(DataFrame.unionByName, power), "device", "event_ts", "power_kw", 0.1, "smoothed_kw")
+
+
 def available_backup(spark: SparkSession, base: str) -> DataFrame:
     """Batteries whose latest state is ``available`` with more than half their charge."""
     b = events(spark, base, "battery")

@@ -19,6 +19,7 @@ All state lies in one folder per feed, found again on the next call, which then
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +46,12 @@ def read_feed(spark: SparkSession, source_dir: str, glob: str = "device_events.p
     return r.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
+# How long a window stays open for late events before its alerts are raised.
+ALERT_DELAY = "10 minutes"
+
 # Events of all hubs as one table; a hub leaves the others' fields empty.
 EVENT_FIELDS = {f.name: f.dataType.simpleString() for schema in HUB_SCHEMAS.values() for f in schema.fields}
-EVENT_SCHEMA = ", ".join(["hub string", "device_id string", "event_ts timestamp", "clock timestamp",
+EVENT_SCHEMA = ", ".join(["hub string", "device_id string", "event_ts timestamp", "clock timestamp", "clock_before timestamp",
                           *[f"{name} {kind}" for name, kind in EVENT_FIELDS.items()]])
 
 
@@ -106,7 +110,8 @@ def run_ingest(spark: SparkSession, source_dir: str, work: str, glob: str = "dev
                max_files_per_trigger: int | None = None) -> None:
     """Per-hub event tables, quarantine and per-batch counts under ``work``.
 
-    ``clock`` is the latest event time of all hubs up to and with an event's batch.
+    ``clock`` is the latest event time of all hubs up to and with an event's batch, ``clock_before`` that of
+    the batches before.
     """
     counts = os.path.join(work, "_counts")
 
@@ -117,13 +122,14 @@ def run_ingest(spark: SparkSession, source_dir: str, work: str, glob: str = "dev
         _write_batch(staged.filter(~F.col("valid")).select("hub", "partition_id", "seq", "enqueued_at", "body", "ingested_at"),
                      os.path.join(work, "quarantine"), batch_id)
         fresh = new_events(staged.filter("valid"), batch_id, os.path.join(work, "_seen"))
-        latest = [staged.filter("valid").agg(F.max("event_ts")).first()[0]]
+        latest, before = staged.filter("valid").agg(F.max("event_ts")).first()[0], None
         if path_exists(spark, counts):
-            latest.append(spark.read.parquet(counts).filter(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0])
-        clock = F.lit(max((t for t in latest if t), default=None)).cast("timestamp")
+            before = spark.read.parquet(counts).filter(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+        clocks = [F.lit(max((t for t in (latest, before) if t), default=None)).cast("timestamp").alias("clock"),
+                  F.lit(before).cast("timestamp").alias("clock_before")]
         for hub, events in _parse_all(fresh, HUB_SCHEMAS).items():
             cols = [f.name for f in HUB_SCHEMAS[hub].fields]
-            _write_batch(events.select("hub", "device_id", "event_ts", clock.alias("clock"), *cols, "partition_id", "seq", "enqueued_at",
+            _write_batch(events.select("hub", "device_id", "event_ts", *clocks, *cols, "partition_id", "seq", "enqueued_at",
                                        F.current_timestamp().alias("ingested_at")),
                          os.path.join(work, "events", hub), batch_id)
         received = staged.groupBy("hub").agg(F.count(F.lit(1)).alias("received"), F.count_if("valid").alias("valid_rows"),
@@ -192,6 +198,30 @@ def follow_outages(spark: SparkSession, work: str, max_files_per_trigger: int |
     return outages_from_spans(spans.select("hub", "device_id", "spans.*"))
 
 
+def follow_closed_alerts(spark: SparkSession, work: str, delay: str = ALERT_DELAY, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts of windows that have closed, each written once, when the watermark passes its window."""
+    written = os.path.join(work, "closed_alerts", "alerts")
+
+    def windows(hub: str, width: str, keys: list[str], value) -> DataFrame:
+        events = read_events(spark, work, max_files_per_trigger).filter(F.col("hub") == hub).withWatermark("event_ts", delay)
+        found = events.groupBy(F.window("event_ts", width).alias("w"), *keys).agg(value.alias("value"))
+        return found.select("w.*", "value", *(keys or [F.lit(None).cast("string").alias("device_id")]))
+
+    hot = windows("wind", "1 minute", ["device_id"], F.max("GeneratorTempC")).filter("value > 95").withColumn("rule", F.lit("TURBINE_OVERHEAT"))
+    low = windows("solar", "2 minutes", [], F.sum("PowerOutputKW")).filter("value < 1000").withColumn("rule", F.lit("SOLAR_LOW_OUTPUT"))
+    acid = windows("biogas", "2 minutes", ["device_id"], F.avg("pH")).filter("value < 6.5").withColumn("rule", F.lit("DIGESTER_ACID"))
+    alerts = reduce(DataFrame.unionByName, [hot, low, acid])
+    _run(alerts, os.path.join(work, "closed_alerts", "_checkpoint"), lambda df, batch_id: _write_batch(df, written, batch_id))
+    return spark.read.parquet(written).select("rule", "device_id", F.col("start").alias("window_start"), F.col("end").alias("window_end"), "value")
+
+
+def late_events(spark: SparkSession, work: str, delay: str = ALERT_DELAY) -> DataFrame:
+    """Events per device and minute that came more than ``delay`` behind the feed, too late for alerts."""
+    late = spark.read.schema(EVENT_SCHEMA).option("recursiveFileLookup", True).parquet(os.path.join(work, "events"))
+    return (late.filter(F.col("event_ts") < F.col("clock_before") - F.expr(f"INTERVAL {delay}"))
+            .groupBy("hub", "device_id", bin_start("event_ts", 1).alias("window_start")).agg(F.count(F.lit(1)).alias("events")))
+
+
 def follow_utilization(spark: SparkSession, work: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Live utilisation so far.
 
@@ -236,6 +266,18 @@ device_outages = _stream_job("device_outages", follow_outages,
                              "Devices that fell silent for more than ten minutes, with start, end and length of each outage.")
 
 
+def closed_alerts(spark: SparkSession, base: str, work: str | None = None, glob: str = "device_events.parquet",
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts to send: each is raised once, when its window has closed, and never taken back.
+
+    Events that come too late for that are counted in the table ``late_events``. ``stream_alerts`` is the full
+    account, which late events still correct.
+    """
+    work = _ingested(spark, base, work, glob, max_files_per_trigger)
+    publish(late_events(spark, work), "late_events")
+    return publish(follow_closed_alerts(spark, work, max_files_per_trigger=max_files_per_trigger), "closed_alerts")
+
+
 def live_utilization_by_age(spark: SparkSession, base: str, work: str | None = None, glob: str = "device_events.parquet",
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Live utilisation of solar and biogas devices by commissioning year; writes the window results."""
