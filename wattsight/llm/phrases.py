@@ -35,8 +35,6 @@ GROUP_BYTES = 1 << 23
 # Bits that mark frequent fingerprints: 16 MB.
 FILTER_BITS = 27
 SEGMENT_BYTES = 1 << 19
-# Phrases that a task counts before it hands them on.
-HELD_PHRASES = 1_000_000
 
 WORD, SPACE, BREAK = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -195,21 +193,16 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: dict[str, int] = {}
-        found: list[Counter] = []
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            for name, counter in zip(names, found):
-                yield pa.RecordBatch.from_arrays([pa.repeat(name, len(counter)), pa.array(counter, pa.binary()).cast(pa.string()),
-                                                  pa.array(counter.values(), pa.int64())], ["lang", "phrase", "n"])
-                counter.clear()
-
         for batch in batches:
+            # Each batch hands on its counts: Spark adds them up before the shuffle and spills if it has to.
+            found: list[Counter] = []
             for runs in read_runs(batch, names):
                 found += [Counter() for _ in range(len(names) - len(found))]
                 count_marked(runs, marked.value, longest, names, found)
-            if sum(map(len, found)) >= HELD_PHRASES:
-                yield from counted()
-        yield from counted()
+            for name, counter in zip(names, found):
+                if counter:
+                    yield pa.RecordBatch.from_arrays([pa.repeat(name, len(counter)), pa.array(counter, pa.binary()).cast(pa.string()),
+                                                      pa.array(counter.values(), pa.int64())], ["lang", "phrase", "n"])
 
     counted = texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
