@@ -27,8 +27,3 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
 def keep_matching(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of ``df`` with a match in ``other``; each row kept once however many match."""
     return df.join(other.select(*on), list(on), "left_semi")
-
-
-def left_enrich(df: DataFrame, dim: DataFrame, on: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Left join keeping chosen dimension columns; row count is kept when ``on`` is a key."""
-    return df.join(dim.select(*on, *cols), list(on), "left")

@@ -20,26 +20,6 @@ def valid_reading(col: Column | str, lo: float = 0.0, hi: float | None = 10.0) -
     return cond
 
 
-def drop_invalid(df: DataFrame, col: str, lo: float = 0.0, hi: float | None = 10.0,
-                 statuses: Sequence[str] | None = None, status_col: str = "status") -> DataFrame:
-    """Keep rows whose value is valid and, optionally, whose status is one of ``statuses``."""
-    cond = valid_reading(col, lo, hi)
-    if statuses is not None:
-        cond = cond & F.col(status_col).isin(*statuses)
-    return df.filter(cond)
-
-
-def dedup(df: DataFrame) -> DataFrame:
-    """Rows equal in every column are kept once."""
-    return df.distinct()
-
-
-def handle_nulls(df: DataFrame, drop: Sequence[str] = (), fill: dict | None = None) -> DataFrame:
-    """Drop rows with a NULL in any ``drop`` column, then fill defaults."""
-    out = df.na.drop(subset=list(drop)) if drop else df
-    return out.fillna(fill) if fill else out
-
-
 def quality_profile(df: DataFrame, key_cols: Sequence[str], value_col: str,
                     hi: float = 10.0) -> DataFrame:
     """One row: rows, distinct keys, repeated rows, missing, negative and over-``hi`` values.

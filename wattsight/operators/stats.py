@@ -84,11 +84,3 @@ def arg_max(df: DataFrame, keys: Sequence[str], order: Column, carry: Sequence[s
     """
     picked = df.groupBy(*keys).agg(F.max_by(F.struct(*carry), order).alias("_row"))
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in carry])
-
-
-def dispersion(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """Mean, sample stddev, min, max and coefficient of variation per group."""
-    return (df.groupBy(*keys)
-            .agg(F.avg(col).alias("mean"), F.stddev_samp(col).alias("stddev"),
-                 F.min(col).alias("min"), F.max(col).alias("max"))
-            .withColumn("cv", F.try_divide(F.col("stddev"), F.when(F.col("mean") != 0, F.col("mean")))))

@@ -43,19 +43,6 @@ def rolling_zscore(value: Column, frame) -> Column:
     return F.when(sd > 0, (value - mean) / sd).otherwise(F.lit(0.0))
 
 
-def step_change(df: DataFrame, key: str, ts: str, col: str, tiebreak: str | None = None) -> DataFrame:
-    """Add ``previous_value``: the same key's preceding row's ``col`` in time order."""
-    order = [F.col(ts)] + ([F.col(tiebreak)] if tiebreak else [])
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("previous_value", F.lag(col).over(w))
-
-
-def running_total(df: DataFrame, order: Sequence[Column], col: str, alias: str) -> DataFrame:
-    """Cumulative sum in the given order over a small, already aggregated table."""
-    w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(alias, F.sum(col).over(w))
-
-
 def exp_smooth(df: DataFrame, key: str, ts: str, col: str, alpha: float = 0.3,
                out: str = "smoothed_mw") -> DataFrame:
     """Exponential smoothing per key in time order: ``s0 = x0``, ``s = a x + (1 - a) s_prev``.
