@@ -96,3 +96,14 @@ def test_refreshed_tables_are_found_by_name(spark, sf0001):
         assert first == second
         for row in second:
             assert read_published(spark, row["table_name"]).count() == row["rows"]
+
+
+def test_silent_feed_has_no_devices(spark, sf0001, tmp_path):
+    silent = copied(spark, sf0001, tmp_path, {"device_events": lambda df: df.limit(0)})
+    assert telemetry.device_liveness(spark, silent).isEmpty() and jobs.device_outages(spark, silent).isEmpty()
+
+
+def test_source_labels_lose_all_outer_white_space(spark, sf0001):
+    from wattsight.plans.carbon import harmonize_frame
+    production = spark.read.parquet(table_path(sf0001, "energy_production")).withColumn("source", F.concat(F.lit("\t "), "source", F.lit(" \n")))
+    assert harmonize_frame(production).where("source RLIKE '[^a-z]'").isEmpty()

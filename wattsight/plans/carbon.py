@@ -20,7 +20,7 @@ def harmonize_frame(production: DataFrame) -> DataFrame:
     p = F.col("production")
     kwh = F.when(F.col("unit") == "MWh", p * 1000).otherwise(p)
     rows = production.filter(p.isNotNull() & (p != ERROR_CODE) & (p >= 0))
-    return rows.select("production_date", "plant_id", F.lower(F.trim("source")).alias("source"),
+    return rows.select("production_date", "plant_id", F.lower(F.regexp_replace("source", r"^\s+|\s+$", "")).alias("source"),
                        kwh.alias("production_kwh"), "installed_capacity_kwh", "production_cost_eur",
                        "emission_factor_kgco2_kwh").distinct()
 

@@ -55,6 +55,10 @@ EVENT_SCHEMA = ", ".join(["hub string", "device_id string", "event_ts timestamp"
                           *[f"{name} {kind}" for name, kind in EVENT_FIELDS.items()]])
 
 
+# Declared, as a batch without events leaves no file to read it from.
+SEEN_SCHEMA = f"{RAW_SCHEMA}, event_date date"
+
+
 def read_events(spark: SparkSession, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The hubs' event tables, as written by ``run_ingest`` under ``work``, as one stream."""
     r = spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", True)
@@ -82,12 +86,12 @@ def new_events(valid: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
     if path_exists(spark, seen_dir):
         # Dates as literals, so that only their partitions are read.
         dates = [row[0] for row in distinct.select("event_date").distinct().collect()]
-        prior = (spark.read.parquet(seen_dir).filter((F.col("batch_id") < batch_id) & F.col("event_date").isin(dates))
+        prior = (spark.read.schema(f"{SEEN_SCHEMA}, batch_id long").parquet(seen_dir).filter((F.col("batch_id") < batch_id) & F.col("event_date").isin(dates))
                  .select("hub", "event_date", "body"))
         distinct = distinct.join(prior, ["hub", "event_date", "body"], "left_anti")
     path = _write_batch(distinct.select("hub", "partition_id", "seq", "enqueued_at", "body", "event_date"),
                         seen_dir, batch_id, ["event_date"])
-    return spark.read.parquet(path)
+    return spark.read.schema(SEEN_SCHEMA).parquet(path)
 
 
 def _parse_all(raw_new: DataFrame, hubs) -> dict[str, DataFrame]:
