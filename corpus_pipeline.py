@@ -28,7 +28,7 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Put pseudonyms in place of personal data; pseudonyms can differ in length."""
-    return pseudonyms.with_pseudonyms(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
+    return pseudonyms.with_pseudonyms(docs, pseudonyms.session_key(spark)).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
