@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Put every document into a batch of documents of like length."""
-    return length_batches.length_batches(docs)
+    """Put every document, with its text, into a batch of documents of like length."""
+    return length_batches.length_batches(docs, keep=["text"])
 
 
 STAGES = [

@@ -201,6 +201,10 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
 def resolve_revisits(records: DataFrame, keep: Column) -> DataFrame:
     """Give revisits the ``payload_bytes`` of the record they refer to, and ``keep`` of that record as ``original``."""
     originals = records.where(F.col("record_type") != "revisit").select(
-        F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("_bytes"), keep.alias("original"))
-    return (records.join(originals, "refers_to", "left")
-            .withColumn("payload_bytes", F.coalesce("payload_bytes", "_bytes")).drop("_bytes"))
+        F.col("record_id").alias("_refers_to"), F.col("payload_bytes").alias("_bytes"), keep.alias("_original"))
+    # All other records look for themselves, which spreads them over the tasks.
+    wanted = F.coalesce("refers_to", "record_id") == F.col("_refers_to")
+    return (records.join(originals, wanted, "left")
+            .withColumn("payload_bytes", F.coalesce("payload_bytes", "_bytes"))
+            .withColumn("original", F.when(F.col("refers_to").isNotNull(), F.col("_original")))
+            .drop("_refers_to", "_bytes", "_original"))

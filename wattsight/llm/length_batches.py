@@ -8,6 +8,8 @@ batches up to a token budget.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,18 +64,20 @@ def best_boundaries(longest: np.ndarray, counts: np.ndarray, lengths: np.ndarray
 
 
 def length_batches(docs: DataFrame, length: Column | None = None, buckets: int = BUCKETS,
-                   token_budget: int = TOKEN_BUDGET) -> DataFrame:
+                   token_budget: int = TOKEN_BUDGET, keep: Sequence[str] = ()) -> DataFrame:
     """Assign every document to a batch of documents of like length.
 
-    Returns ``doc_id``, ``n_tokens``, ``padded_tokens`` (the boundary of the bucket, to which the
+    Returns ``doc_id``, the columns in ``keep``, ``n_tokens``, ``padded_tokens`` (the boundary of the bucket, to which the
     document is padded), ``batch_id`` (from 0 in each bucket) and ``slot`` (place in the batch). The
     padded tokens of a batch stay within ``token_budget``; a longer document is a batch of its own.
 
     Null and empty texts have no tokens and fall into the shortest bucket. Repeated rows are
-    placed one by one. An empty table gives no rows.
+    placed one by one, in an order drawn by their ids and places in the input. An empty table gives no rows.
     """
     length = token_count(F.col("text")) if length is None else length
-    sized = store(docs.select("doc_id", length.alias("n_tokens")), "document-lengths")
+    key = F.xxhash64(F.lit("batch"), "doc_id", F.monotonically_increasing_id())
+    kept = F.struct(*[F.col(c) for c in ("doc_id", *keep)])
+    sized = store(docs.select(kept.alias("doc"), length.alias("n_tokens"), key.alias("_key")), "document-lengths")
     cells = (
         sized.groupBy(length_cell(F.col("n_tokens")).alias("cell"))
         .agg(F.max("n_tokens").alias("longest"), F.count("*").alias("count"), F.sum("n_tokens").alias("tokens"))
@@ -88,7 +92,6 @@ def length_batches(docs: DataFrame, length: Column | None = None, buckets: int =
     ranges = max(1, int(cells["count"].sum()) // ROWS_PER_RANGE) if len(cells) else 1
     placed = (
         sized.withColumn("padded_tokens", padded.cast("long"))
-        .withColumn("_key", F.xxhash64(F.lit("batch"), "doc_id"))
         .withColumn("_range", F.floor((F.col("_key") / F.lit(2.0 ** 64) + 0.5) * ranges))
     )
     ahead = Window.partitionBy("padded_tokens").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,12 +99,12 @@ def length_batches(docs: DataFrame, length: Column | None = None, buckets: int =
         placed.groupBy("padded_tokens", "_range").agg(F.count("*").alias("_rows"))
         .select("padded_tokens", "_range", F.coalesce(F.sum("_rows").over(ahead), F.lit(0)).alias("_ahead"))
     )
-    within = Window.partitionBy("padded_tokens", "_range").orderBy("_key", "doc_id", "n_tokens")
+    within = Window.partitionBy("padded_tokens", "_range").orderBy("_key", "n_tokens")
     numbered = join_lookup(placed.withColumn("_row", F.row_number().over(within) - 1), store(offsets, "batch-offsets"),
                            ["padded_tokens", "_range"])
     position = F.col("_row") + F.col("_ahead")
     per_batch = F.greatest(F.floor(F.lit(token_budget) / F.greatest("padded_tokens", F.lit(1))), F.lit(1))
-    return numbered.select("doc_id", "n_tokens", "padded_tokens", F.floor(position / per_batch).alias("batch_id"),
+    return numbered.select("doc.*", "n_tokens", "padded_tokens", F.floor(position / per_batch).alias("batch_id"),
                            (position % per_batch).alias("slot"))
 
 

@@ -71,7 +71,7 @@ def source_cuts(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs
 
     One row per source: its size and target, the number of whole ``epochs``, and the key at
     which the last, partial epoch ends. Documents with smaller keys belong to that epoch, and
-    ``cut_share`` is the share that those with this key still give.
+    ``cut_share`` is the share that the ``cut_rows`` documents with this key still give.
     """
     key_range = F.shiftright("key", 64 - KEY_RANGE_BITS)
     ranges = store(sizes.groupBy("source", key_range.alias("key_range")).agg(F.sum("size").alias("words")), "key-ranges")
@@ -90,12 +90,12 @@ def source_cuts(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs
     holding = holding.toDF("source", "key_range", "wanted")
 
     keyed = join_lookup(sizes.withColumn("key_range", key_range), holding, ["source", "key_range"])
-    keyed = keyed.groupBy("source", "key", "wanted").agg(F.sum("size").alias("words"))
+    keyed = keyed.groupBy("source", "key", "wanted").agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
     by_key = Window.partitionBy("source").orderBy("key")
     cut = (
         keyed.withColumn("upto", F.sum("words").over(by_key))
         .where((F.col("upto") >= F.col("wanted")) & (F.col("upto") - F.col("words") < F.col("wanted")))
-        .select("source", F.col("key").alias("cut_key"),
+        .select("source", F.col("key").alias("cut_key"), F.col("rows").alias("cut_rows"),
                 ((F.col("wanted") - F.col("upto") + F.col("words")) / F.col("words")).alias("cut_share"))
     )
     return store(join_lookup(targets, store(cut, "cut-keys"), ["source"], "left"), "source-cuts")
@@ -111,22 +111,31 @@ def with_mixing(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs:
     which rounds the one partial copy at a source's cut).
 
     A null text has size 0, and documents of size 0 follow their key like any other. A null
-    source is a source of its own. Rows with the same id and text share one key and are cut alike.
+    source is a source of its own. Rows with the same id and text share one key. If a cut falls on
+    them, each takes its share rounded up or down at random by its place in the input, so that
+    together they come near what is wanted.
     """
     docs = docs.select(*[F.col(c) for c in (columns or docs.columns)],
-                       *[F.col(c).alias(f"_mix_{c}") for c in ("doc_id", "source", "text")])
+                       *[F.col(c).alias(f"_mix_{c}") for c in ("doc_id", "source", "text")],
+                       F.monotonically_increasing_id().alias("_mix_place"))
     keyed = docs.select(F.col("_mix_source").alias("source"), word_count(F.col("_mix_text")).alias("size"),
                         document_key(F.col("_mix_doc_id"), F.col("_mix_text")).alias("key"))
     cuts = source_cuts(store(keyed, "document-sizes"), weights, max_epochs)
-    cuts = cuts.select(F.col("source").alias("_mix_source"), "source_size", "target", "epochs", "cut_key", "cut_share")
-    rows = docs.drop("size", "source_size", "target", "taken", "copies", "epochs", "cut_key", "cut_share")
+    cuts = cuts.select(F.col("source").alias("_mix_source"), "source_size", "target", "epochs", "cut_key", "cut_rows", "cut_share")
+    rows = docs.drop("size", "source_size", "target", "taken", "copies", "epochs", "cut_key", "cut_rows", "cut_share")
     rows = join_lookup(rows.withColumn("size", word_count(F.col("_mix_text"))), cuts, ["_mix_source"])
     key = document_key(F.col("_mix_doc_id"), F.col("_mix_text"))
     share = F.when(key < F.col("cut_key"), 1.0).when(key == F.col("cut_key"), F.col("cut_share")).otherwise(0.0)
+    chance = F.pmod(F.xxhash64(F.lit(SEED), "_mix_place"), F.lit(1_000_000)) / 1_000_000
+    up = F.when((key == F.col("cut_key")) & (F.col("cut_rows") > 1), chance).otherwise(0.5)
+
+    def whole(x: Column) -> Column:
+        return F.floor(F.round(x, 6) + up)
+
     return (
-        rows.withColumn("taken", F.col("epochs") * F.col("size") + F.round(share * F.col("size")).cast("long"))
-        .withColumn("copies", (F.col("epochs") + F.round(share)).cast("int"))
-        .drop("_mix_doc_id", "_mix_source", "_mix_text", "epochs", "cut_key", "cut_share")
+        rows.withColumn("taken", F.col("epochs") * F.col("size") + whole(share * F.col("size")))
+        .withColumn("copies", (F.col("epochs") + whole(share)).cast("int"))
+        .drop("_mix_doc_id", "_mix_source", "_mix_text", "_mix_place", "epochs", "cut_key", "cut_rows", "cut_share")
     )
 
 

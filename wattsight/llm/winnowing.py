@@ -2,7 +2,9 @@
 
 All runs of ``GRAM`` characters are hashed, and of every ``WINDOW`` neighbouring hashes the smallest
 is kept, the rightmost of equal ones. Two texts that share a passage of ``GRAM + WINDOW - 1``
-characters therefore share a hash, and the positions kept with the hashes tell where.
+characters therefore share a hash, and the positions kept with the hashes tell where. Texts of less
+than two such passages also keep hashes of shorter runs, so that half of such a text is enough to
+share a hash with another one of about its length.
 """
 
 from __future__ import annotations
@@ -54,15 +56,22 @@ def window_minima(h: np.ndarray, window: int) -> np.ndarray:
 
 
 def winnow(text: str, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Kept hashes of ``text`` and their positions; a text shorter than ``gram`` is one run."""
+    """Kept hashes of ``text`` and their positions, those of long runs first.
+
+    Short texts take runs and windows of the largest power of two up to a quarter of their length, too.
+    """
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64) + np.uint64(1)
-    h = gram_hashes(points, min(gram, len(points)))
-    at = window_minima(h, window)
-    return h[at].view(np.int64), at
+    passage, short, kept = gram + window - 1, 1 << max(0, len(points).bit_length() - 3), []
+    for run, neighbours, wanted in ((gram, window, len(points) >= passage), (short, short, len(points) < 2 * passage)):
+        if wanted:
+            h = gram_hashes(points, run)
+            at = window_minima(h, neighbours)
+            kept.append((h[at].view(np.int64), at))
+    return np.concatenate([h for h, _ in kept]), np.concatenate([at for _, at in kept])
 
 
 def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """Fingerprint of ``text``: the kept ``hashes`` and their ``positions``, in order.
+    """Fingerprint of ``text``: the kept ``hashes`` and their ``positions``.
 
     Equal texts have equal fingerprints. A null or empty text has none of either.
     """
