@@ -36,7 +36,9 @@ PASSWORD, TOKEN = "(?i:password)" + ASSIGNED, "(?i:token|api[_-]?key|secret[_-]?
 SECRET = (
     rf"""{PASSWORD}(?!{EMAIL})(?:["'][^"'\r\n]{{4,128}}+|[^\s"']{{4,128}}+)"""
     rf"""|{TOKEN}(?!{EMAIL})(?:["'][^\s"']{{8,256}}+|(?=[^\s"']{{0,255}}\d)[^\s"']{{8,256}}+)""")
-PERSONAL = "|".join((EMAIL, SECRET, PHONE, DATE, SLASH_DATE, SOCIAL, IPV4, IPV6, CARD, IBAN, ACCESS_KEY))
+NUMBERS = "|".join((PHONE, DATE, SLASH_DATE, SOCIAL, IPV4, IPV6, CARD))
+# A look at the next sign spares most places the longer patterns.
+PERSONAL = f"{EMAIL}|(?=[PpTtAaSs])(?:{SECRET})|(?=[0-9+(Ff])(?:{NUMBERS})|(?=[A-Z]{{2}})(?:{IBAN}|{ACCESS_KEY})"
 
 # Country calling codes: 1 and 7, these of two figures, and all others of three.
 COUNTRY_CODE = r"^(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
