@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wattsight.functions.times import parse_timestamp
 from wattsight.operators.intervals import flag_intervals
 from wattsight.operators.isolation import fit_forest, flag_top_share, score_forest
+from wattsight.operators.quality import row_copies
 from wattsight.operators.regression import fit_ridge
 from wattsight.operators.stats import exact_percentiles, most_frequent
 from wattsight.operators.timeseries import exp_smooth
@@ -153,3 +154,14 @@ def test_hub_body_validation(spark):
     got = {(r["hub"], r["seq"]): r["valid"] for r in validity(df).collect()}
     assert got == {("wind", 1): True, ("wind", 9): True, ("wind", 2): False, ("wind", 3): False, ("wind", 4): False,
                    ("other", 5): False}
+
+
+def test_row_copies_are_grouped_only_after_they_are_spread(spark):
+    rows = [("a", 1.5), ("a", 1.5), ("a", None), ("a", None), (None, float("nan")), (None, float("nan")), ("b", 0.0), ("b", -0.0), ("b", 1.0)]
+    found = row_copies(spark.createDataFrame(rows, "k string, v double").repartition(3))
+    assert sorted((str(r["k"]), str(r["v"]).lstrip("-"), r["_copies"]) for r in found.collect()) == [
+        ("None", "nan", 2), ("a", "1.5", 2), ("a", "None", 2), ("b", "0.0", 2), ("b", "1.0", 1)]
+    # A scan that groups its own rows holds all of them: nothing may be grouped below the shuffle by content.
+    plan = row_copies(spark.range(9).selectExpr("id % 4 AS k"))._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange hashpartitioning", 1)
+    assert "Aggregate" in above and "Aggregate" not in below

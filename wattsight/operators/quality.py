@@ -20,6 +20,15 @@ def valid_reading(col: Column | str, lo: float = 0.0, hi: float | None = 10.0) -
     return cond
 
 
+def row_copies(df: DataFrame) -> DataFrame:
+    """Distinct rows of ``df`` with their number, ``_copies``.
+
+    Rows are spread by their content before they are grouped: repeated rows are few, so grouping
+    a scan's rows first would hold nearly all of them in memory, however many a file packs.
+    """
+    return df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def quality_profile(df: DataFrame, key_cols: Sequence[str], value_col: str,
                     hi: float = 10.0) -> DataFrame:
     """One row: rows, distinct keys, repeated rows, missing, negative and over-``hi`` values.
@@ -29,7 +38,7 @@ def quality_profile(df: DataFrame, key_cols: Sequence[str], value_col: str,
     the key still counts as a key; repeated rows are ``rows - distinct rows``.
     """
     v = F.col(value_col)
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = row_copies(df)
     copies = F.col("_copies")
     return grouped.agg(
         F.sum(copies).alias("total_rows"),

@@ -175,10 +175,10 @@ def cleaning_report(spark: SparkSession, base: str) -> DataFrame:
     The first four stage counts come from one pass over the raw rows grouped to distinct
     rows; the hourly count comes from the silver table.
     """
-    from wattsight.operators.quality import stage_report
+    from wattsight.operators.quality import row_copies, stage_report
     t = Tables(spark, base)
     raw = t.site_loads
-    grouped = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = row_copies(raw)
     valid = valid_reading("consumption_mw", 0.0, 10.0)
     parsed = parse_timestamp("reading_time").isNotNull()
     counts = grouped.agg(

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from wattsight.functions.rules import first_match
 from wattsight.functions.times import parse_timestamp
 from wattsight.operators.joins import attach_scalars, keep_matching
-from wattsight.operators.quality import valid_reading
+from wattsight.operators.quality import row_copies, valid_reading
 from wattsight.operators.timeseries import time_frame
 from wattsight.session import job_dir
 from wattsight.sources.sinks import publish
@@ -84,7 +84,7 @@ def gap_fill(spark: SparkSession, base: str) -> DataFrame:
 
 
 def threshold_breaches_frame(site_loads: DataFrame, sites: DataFrame) -> DataFrame:
-    rows = (site_loads.distinct().withColumn("reading_ts", parse_timestamp("reading_time"))
+    rows = (row_copies(site_loads).withColumn("reading_ts", parse_timestamp("reading_time"))
             .filter(F.col("reading_ts").isNotNull())
             .join(sites.select("site_id", "capacity_mw"), "site_id", "left"))
     v = F.col("voltage_v")
