@@ -8,7 +8,7 @@ from conftest import assert_matches_sql, data_root
 
 from wattsight.plans import carbon, devices, fraud, reporting_model, settlement, statement
 from wattsight.plans.csv_bronze import load_csv_folder
-from wattsight.sources.csv_files import write_csv
+from wattsight.sources.csv_files import has_line_breaks, read_csv, write_csv
 from wattsight.sources.sinks import read_published
 from wattsight.streaming import jobs
 
@@ -47,6 +47,31 @@ def test_csv_keeps_every_value(spark, tmp_path):
     assert loaded.exceptAll(df).isEmpty() and df.exceptAll(loaded).isEmpty()
 
 
+def test_large_csv_file_is_split_between_tasks(spark, tmp_path):
+    # Made-up texts with every sign that CSV treats on its own, but no line break.
+    texts = ["", None, " outer ", 'a "quoted", part', '"', '","', "carriage\rreturn", "back\\slash\\", "  "]
+    df = spark.createDataFrame([(t, i) for i, t in enumerate(texts * 2000)], "text string, n int").coalesce(1)
+    write_csv(df, f"{tmp_path}/one.csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        loaded = read_csv(spark, f"{tmp_path}/one.csv", df.schema)
+        assert loaded.rdd.getNumPartitions() > 4
+        assert loaded.exceptAll(df).isEmpty() and df.exceptAll(loaded).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("record, several", [
+    ('"a","b"', False), ('5" pipe,b', False), ('5" pipe,6" pipe', False), ('"a ""b"", c",""', False), ('"""",""', False), ('"",","', False),
+    ('"a\nb",c', True), ('a,"\n"', True), ('a,"""\n"""', True), ('5" pipe,"a\nb"', True), ('"a""\nb",c', True), ('"","\n\n"', True)])
+def test_records_over_several_lines_are_found(spark, tmp_path, record, several):
+    # Made-up records, written as other systems might.
+    (tmp_path / "some.csv").write_text(f"x,y\n1,2\n{record}\n3,4\n")
+    assert has_line_breaks(spark, str(tmp_path / "some.csv")) == several
+    assert read_csv(spark, str(tmp_path / "some.csv"), "x string, y string").count() == 3
+
+
 def test_broken_relations_are_counted(spark):
     parent = spark.createDataFrame([(1,), (1,), (2,)], "k int")
     child = spark.createDataFrame([(1,), (3,), (None,)], "k int")
